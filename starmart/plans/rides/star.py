@@ -9,6 +9,7 @@ fact reads only the source columns it needs.  The pipelines in
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,44 +43,64 @@ class RideSources:
         )
 
 
-@dataclass
 class Star:
-    """Silver and gold tables of one full build."""
+    """Silver and gold tables of one full build, each built when first used."""
+
+    def __init__(self, src: RideSources):
+        self.src = src
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        return models.bronze_bookings(self.src.bookings, keep=("load_batch",))
+
+    @cached_property
+    def silver_bookings(self) -> DataFrame:
+        # Versions compete by latest event_timestamp, then highest arrival batch.
+        return models.silver_ride_bookings(self.bronze, batch_col="load_batch")
+
+    @cached_property
+    def silver_locations(self) -> DataFrame:
+        return models.silver_lookup(self.src.locations, "location", "location_key")
+
+    @cached_property
+    def silver_payments(self) -> DataFrame:
+        return models.silver_lookup(self.src.payments, "payment_method", "payment_key")
+
+    @cached_property
+    def silver_vehicles(self) -> DataFrame:
+        return models.silver_lookup(self.src.vehicles, "vehicle_type", "vehicle_key")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return models.fact_ride_booking(
+            self.silver_bookings, self.silver_locations, self.silver_payments, self.silver_vehicles
+        )
+
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return models.key_first(self.silver_locations, "location_key")
+
+    @cached_property
+    def dim_payment(self) -> DataFrame:
+        return models.key_first(self.silver_payments, "payment_key")
+
+    @cached_property
+    def dim_vehicle(self) -> DataFrame:
+        return models.key_first(self.silver_vehicles, "vehicle_key")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return models.dim_date(models.silver_date(self.bronze))
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return models.dim_time(models.silver_time(self.bronze))
 
-    silver_bookings: DataFrame
-    silver_locations: DataFrame
-    silver_payments: DataFrame
-    silver_vehicles: DataFrame
-    fact: DataFrame
-    dim_location: DataFrame
-    dim_payment: DataFrame
-    dim_vehicle: DataFrame
-    dim_date: DataFrame
-    dim_time: DataFrame
-    dim_status: DataFrame
+    @cached_property
+    def dim_status(self) -> DataFrame:
+        return models.dim_status(models.silver_status(self.bronze))
 
 
 def full_build(src: RideSources) -> Star:
-    """Build every silver and gold model from the sources, lazily.
-
-    Booking versions compete by latest ``event_timestamp`` and then by the
-    highest arrival batch, which the source extract records.
-    """
-    bronze = models.bronze_bookings(src.bookings, keep=("load_batch",))
-    silver = models.silver_ride_bookings(bronze, batch_col="load_batch")
-    loc = models.silver_lookup(src.locations, "location", "location_key")
-    pay = models.silver_lookup(src.payments, "payment_method", "payment_key")
-    veh = models.silver_lookup(src.vehicles, "vehicle_type", "vehicle_key")
-    return Star(
-        silver_bookings=silver,
-        silver_locations=loc,
-        silver_payments=pay,
-        silver_vehicles=veh,
-        fact=models.fact_ride_booking(silver, loc, pay, veh),
-        dim_location=models.key_first(loc, "location_key"),
-        dim_payment=models.key_first(pay, "payment_key"),
-        dim_vehicle=models.key_first(veh, "vehicle_key"),
-        dim_date=models.dim_date(models.silver_date(bronze)),
-        dim_time=models.dim_time(models.silver_time(bronze)),
-        dim_status=models.dim_status(models.silver_status(bronze)),
-    )
+    """Every silver and gold model of a full build over the sources, lazily."""
+    return Star(src)

@@ -163,12 +163,20 @@ class Warehouse:
             return self.read(layer, table).count()
         return self.replace_from(merge_upsert(target, delta, keys), layer, table)
 
-    def append_new_keys(self, source: DataFrame, layer: str, table: str, keys: Sequence[str]) -> int:
-        """Append the source rows whose key the table lacks; returns rows added."""
+    def append_new_keys(self, source: DataFrame, layer: str, table: str, keys: Sequence[str], anti_join=None) -> int:
+        """Append the source rows whose key the table lacks; returns rows added.
+
+        ``anti_join(source, target, key)`` may replace the default
+        ``LEFT JOIN … IS NULL`` test, for example with a null-aware
+        ``NOT IN`` (single key).
+        """
         target = self.read_if_exists(layer, table)
         if target is None:
             return self._write(source, layer, table, "overwrite")
-        fresh = new_keys(source, target, keys)
+        if anti_join is None:
+            fresh = new_keys(source, target, keys)
+        else:
+            fresh = anti_join(source, target, keys[0])
         # The anti join reads the target; materialise before appending to it.
         staging = f"_new_{table}"
         added = self._write(fresh, layer, staging, "overwrite")
