@@ -16,9 +16,12 @@ mark is read from the target just before the write, so rerunning a batch
 after a stop part way through adds nothing twice: bronze finds nothing above
 its mark and the later layers catch up from bronze.
 
-Bronze bookings are partitioned by ``date``.  Because ``event_timestamp``
-is the booking's date at its time of day, a mark filter on the timestamp
-can add ``date >= date(mark)``, which prunes every older partition.
+Bronze bookings are written sorted by ``event_timestamp`` within each file,
+so Parquet row-group statistics let the mark filter skip old data.  Because
+``event_timestamp`` is the booking's date at its time of day, the filter also
+carries ``date >= date(mark)``; a bronze laid out by
+:func:`time_partitioned_write` (partitioned by date) prunes whole partitions
+with it.
 """
 
 from __future__ import annotations
@@ -46,6 +49,18 @@ def _lookup_frames(src: RideSources) -> dict[str, DataFrame]:
     return {"locations": src.locations, "payments": src.payments, "vehicles": src.vehicles}
 
 
+def time_partitioned_write(wh: Warehouse, df: DataFrame, layer: str, table: str, date_col: str = "date") -> int:
+    """Lay a booking table out by date, one directory per day.
+
+    Rows are clustered by date before the write so that each day's
+    partition gets few files, and sorted by timestamp inside them.  Reads
+    with a date bound (see :func:`newer_than_mark`) skip earlier days
+    without listing their files.
+    """
+    laid_out = df.repartition(date_col).sortWithinPartitions(date_col, "event_timestamp")
+    return wh.overwrite(laid_out, layer, table, partition_by=[date_col])
+
+
 def newer_than_mark(df: DataFrame, mark: str) -> DataFrame:
     """Bookings strictly above the mark, with the partition-pruning date bound."""
     return above_mark(df, "event_timestamp", mark).where(F.col("date") >= F.to_date(ntz(mark)))
@@ -56,7 +71,7 @@ def bronze_full_load(wh: Warehouse, src: RideSources) -> dict[str, int]:
     """Replace bronze with cleaned copies of the four sources; rows written per table."""
     counts = {
         "bronze.ride_bookings": wh.overwrite(
-            models.bronze_bookings(src.bookings), "bronze", "ride_bookings", partition_by=["date"]
+            models.bronze_bookings(src.bookings).sortWithinPartitions("event_timestamp"), "bronze", "ride_bookings"
         )
     }
     for name, df in _lookup_frames(src).items():
@@ -72,9 +87,9 @@ def bronze_incremental_load(wh: Warehouse, extract: DataFrame, lookups: dict[str
     """
     target = wh.read_if_exists("bronze", "ride_bookings")
     mark = high_watermark(target, "event_timestamp")
-    delta = models.bronze_bookings(above_mark(extract, "event_timestamp", mark))
+    delta = models.bronze_bookings(above_mark(extract, "event_timestamp", mark)).sortWithinPartitions("event_timestamp")
     if target is None:
-        appended = wh.overwrite(delta, "bronze", "ride_bookings", partition_by=["date"])
+        appended = wh.overwrite(delta, "bronze", "ride_bookings")
     else:
         appended = wh.append(delta, "bronze", "ride_bookings")
     counts = {"bronze.ride_bookings": appended}

@@ -177,13 +177,9 @@ class Warehouse:
             fresh = new_keys(source, target, keys)
         else:
             fresh = anti_join(source, target, keys[0])
-        # The anti join reads the target; materialise before appending to it.
-        staging = f"_new_{table}"
-        added = self._write(fresh, layer, staging, "overwrite")
-        if added:
-            self.append(self.read(layer, staging), layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, staging)}")
-        return added
+        # Appending adds new files only, so the anti join may read the table
+        # it appends to: its file listing is fixed when the query is planned.
+        return self.append(fresh, layer, table)
 
     # ----------------------------------------------------------------- views
     def create_view(self, layer: str, name: str, select_sql: str) -> None:
