@@ -109,17 +109,18 @@ def not_in_anti_join(source: DataFrame, target: DataFrame | None, source_col: st
 
     Null-aware: one NULL among the target values empties the result, and a
     NULL source value survives only against an empty target.  The two
-    decisions that depend on the whole target are tiny existence probes
-    (``limit(1)``); the anti join itself is an ordinary equi-join that Spark
-    can broadcast or shuffle.
+    decisions that depend on the whole target come from one aggregate over
+    it (a scalar reaches the driver); the anti join itself is an ordinary
+    equi-join that Spark can broadcast or shuffle.
     """
     target_col = target_col or source_col
     if target is None:
         return source
     t = target.select(F.col(target_col).alias("_nv"))
-    if t.limit(1).count() == 0:
+    probe = t.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_nv").isNull()).alias("nulls")).first()
+    if probe["rows"] == 0:
         return source
-    if t.where(F.col("_nv").isNull()).limit(1).count() > 0:
+    if probe["nulls"] > 0:
         return source.limit(0)
     return source.where(F.col(source_col).isNotNull()).join(
         t, F.col(source_col) == F.col("_nv"), "left_anti"

@@ -27,6 +27,19 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def small_sides(dims: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
+    """Size probe of several dimensions in one job: name -> fits a broadcast.
+
+    Each dimension contributes at most ``max_rows + 1`` rows to the probe.
+    """
+    probes = None
+    for name, df in dims.items():
+        p = df.limit(max_rows + 1).select(F.lit(name).alias("_dim"))
+        probes = p if probes is None else probes.unionByName(p)
+    counts = {r["_dim"]: r["n"] for r in probes.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in dims}
+
+
 def lookup_left_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -35,18 +48,21 @@ def lookup_left_join(
     key_col: str,
     out_col: str | None = None,
     max_rows: int = BROADCAST_MAX_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Add ``dim.key_col`` for the dimension row whose ``dim_col`` equals ``fact_col``.
 
     Matching is exact (case, spaces and Unicode form count).  Unmatched and
     NULL values keep their fact row with a NULL key; a repeated dimension
-    value would multiply fact rows, as any left join does.
+    value would multiply fact rows, as any left join does.  ``small`` passes
+    the result of an earlier size probe (see :func:`small_sides`).
     """
     out_col = out_col or key_col
-    d = checked_broadcast(
-        dim.select(F.col(dim_col).alias("_lookup_value"), F.col(key_col).alias(out_col)),
-        max_rows,
-    )
+    d = dim.select(F.col(dim_col).alias("_lookup_value"), F.col(key_col).alias(out_col))
+    if small is None:
+        d = checked_broadcast(d, max_rows)
+    elif small:
+        d = F.broadcast(d)
     return fact.join(d, F.col(fact_col) == F.col("_lookup_value"), "left").drop("_lookup_value")
 
 

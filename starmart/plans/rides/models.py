@@ -20,7 +20,7 @@ from starmart.functions import (
     time_parts,
 )
 from starmart.operators.incremental import latest_per_key
-from starmart.operators.joins import lookup_left_join
+from starmart.operators.joins import lookup_left_join, small_sides
 from starmart.plans.rides.schema import (
     BRONZE_BOOKING_COLUMNS,
     FACT_COLUMNS,
@@ -171,10 +171,11 @@ def fact_ride_booking(
         "payment_method",
         *[c for c in FACT_COLUMNS[8:]],
     )
-    f = lookup_left_join(f, locations, "pickup_location", "location", "location_key", "pickup_key")
-    f = lookup_left_join(f, locations, "drop_location", "location", "location_key", "drop_key")
-    f = lookup_left_join(f, vehicles, "vehicle_type", "vehicle_type", "vehicle_key", "vehicle_key")
-    f = lookup_left_join(f, payments, "payment_method", "payment_method", "payment_key", "payment_key")
+    small = small_sides({"locations": locations, "vehicles": vehicles, "payments": payments})
+    f = lookup_left_join(f, locations, "pickup_location", "location", "location_key", "pickup_key", small=small["locations"])
+    f = lookup_left_join(f, locations, "drop_location", "location", "location_key", "drop_key", small=small["locations"])
+    f = lookup_left_join(f, vehicles, "vehicle_type", "vehicle_type", "vehicle_key", "vehicle_key", small=small["vehicles"])
+    f = lookup_left_join(f, payments, "payment_method", "payment_method", "payment_key", "payment_key", small=small["payments"])
     return f.select(*FACT_COLUMNS)
 
 

@@ -41,6 +41,20 @@ class Warehouse:
         self.prefix = prefix
         self.layers = tuple(layers)
 
+    def bind(self, spark: SparkSession) -> "Warehouse":
+        """The same warehouse seen through another session.
+
+        Structured Streaming runs ``foreachBatch`` in a clone of the session
+        whose table cache is its own; reads and writes inside a micro-batch
+        must go through that session to see each other.
+        """
+        return Warehouse(spark, self.location, self.prefix, self.layers)
+
+    def refresh(self, layer: str, table: str) -> None:
+        """Forget cached file listings of a table written by another session."""
+        if self.exists(layer, table):
+            self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
+
     # ----------------------------------------------------------------- names
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -103,8 +117,14 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{self.database(layer)}.{table}")
+        self._written(layer, table)
         return int(obs.get["rows"])
 
+    def _written(self, layer: str, table: str) -> None:
+        # A frame writes through its own session; make this warehouse's
+        # session drop any file listing it cached for the table.
+        self.spark.catalog.refreshTable(f"{self.database(layer)}.{table}")
+
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] | None = None) -> int:
         """Replace the table's rows and schema; returns rows written."""
         return self._write(df, layer, table, "overwrite", partition_by)
@@ -117,6 +137,7 @@ class Warehouse:
             df.select(*target_cols).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(
                 f"{self.database(layer)}.{table}", overwrite=False
             )
+            self._written(layer, table)
             return int(obs.get["rows"])
         return self._write(df, layer, table, "append")
 
@@ -136,6 +157,7 @@ class Warehouse:
         df.select(*target_cols).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(
             f"{self.database(layer)}.{table}", overwrite=True
         )
+        self._written(layer, table)
         return int(obs.get["rows"])
 
     def replace_from(self, df: DataFrame, layer: str, table: str) -> int:
