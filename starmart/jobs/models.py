@@ -125,7 +125,7 @@ def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         fn.clean_id("booking_id").alias("booking_id"), "event_timestamp", "booking_status", "load_batch",
         *[c for c in BRONZE_BOOKING_COLUMNS if c not in ("booking_id", "event_timestamp", "booking_status")],
     )
-    order = models.version_order("load_batch", BRONZE_BOOKING_COLUMNS)
+    order = models.version_order("load_batch")
     keep = ["booking_id", "event_timestamp", "booking_status", "load_batch"]
     target = incremental.latest_per_key(rows.where(F.col("load_batch") <= 12), ["booking_id"], order).select(*keep)
     delta = incremental.latest_per_key(rows.where(F.col("load_batch") > 12), ["booking_id"], order).select(*keep)

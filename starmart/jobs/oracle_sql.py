@@ -18,8 +18,8 @@ def normalized_time(column: str) -> str:
     return NORMALIZED_TIME.format(c=column)
 
 
-# Current version per clean booking id (latest event_timestamp, NULL lowest,
-# then highest load_batch, then the remaining columns as a tie-break).
+# Current version per clean booking id: latest event_timestamp (NULL lowest),
+# then highest load_batch; rows still tied may be any one of them.
 FACTS_CTE = f"""
 cleaned AS (
   SELECT "date", {normalized_time('"time"')} AS "time", replace(booking_id, '"', '') AS booking_id,
@@ -34,14 +34,6 @@ facts AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY booking_id
-      ORDER BY event_timestamp DESC NULLS LAST, load_batch DESC NULLS LAST,
-        "date" ASC NULLS FIRST, "time" ASC NULLS FIRST, booking_status ASC NULLS FIRST,
-        customer_id ASC NULLS FIRST, vehicle_type ASC NULLS FIRST, pickup_location ASC NULLS FIRST,
-        drop_location ASC NULLS FIRST, avg_vtat ASC NULLS FIRST, avg_ctat ASC NULLS FIRST,
-        cancelled_rides_by_customer ASC NULLS FIRST, reason_for_cancelling_by_customer ASC NULLS FIRST,
-        cancelled_rides_by_driver ASC NULLS FIRST, driver_cancellation_reason ASC NULLS FIRST,
-        incomplete_rides ASC NULLS FIRST, incomplete_rides_reason ASC NULLS FIRST,
-        booking_value ASC NULLS FIRST, ride_distance ASC NULLS FIRST, driver_ratings ASC NULLS FIRST,
-        customer_rating ASC NULLS FIRST, payment_method ASC NULLS FIRST) AS rn
+      ORDER BY event_timestamp DESC NULLS LAST, load_batch DESC NULLS LAST) AS rn
     FROM cleaned) WHERE rn = 1
 )"""

@@ -1,8 +1,9 @@
 """Jobs answering the seven analytical questions from the source tables.
 
 Each job builds the star schema lazily (a full build, see
-:func:`starmart.plans.rides.star.full_build`) and runs one report over it;
-Catalyst prunes every column and lookup the report does not need.
+:func:`starmart.plans.rides.star.full_build`) and runs one report over it.
+The fact is built with only the columns the report reads, so the source
+scan reads only those and only the lookups they need are joined.
 """
 
 from __future__ import annotations
@@ -26,37 +27,37 @@ def payment_method_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_vehicle_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vehicle types with the most bookings."""
     s = _star(spark, tables_dir)
-    return reports.top_vehicle_types(s.fact, s.dim_vehicle)
+    return reports.top_vehicle_types(s.fact_columns(["vehicle_key"]), s.dim_vehicle)
 
 
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booking value per pickup city, largest first."""
     s = _star(spark, tables_dir)
-    return reports.revenue_by_city(s.fact, s.dim_location)
+    return reports.revenue_by_city(s.fact_columns(["pickup_key", "booking_value"]), s.dim_location)
 
 
 def bookings_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings per status."""
     s = _star(spark, tables_dir)
-    return reports.bookings_by_status(s.fact, s.dim_status)
+    return reports.bookings_by_status(s.fact_columns(["status_key"]), s.dim_status)
 
 
 def driver_rating_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarters whose mean driver rating is above 4.0."""
     s = _star(spark, tables_dir)
-    return reports.driver_rating_by_quarter(s.fact, s.dim_date)
+    return reports.driver_rating_by_quarter(s.fact_columns(["date_key", "driver_rating"]), s.dim_date)
 
 
 def value_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booking value per payment method, largest first."""
     s = _star(spark, tables_dir)
-    return reports.value_by_payment_method(s.fact, s.dim_payment)
+    return reports.value_by_payment_method(s.fact_columns(["payment_key", "booking_value"]), s.dim_payment)
 
 
 def distance_by_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean ride distance per part of the day, largest first."""
     s = _star(spark, tables_dir)
-    return reports.distance_by_time_of_day(s.fact, s.dim_time)
+    return reports.distance_by_time_of_day(s.fact_columns(["time_key", "ride_distance"]), s.dim_time)
 
 
 # Reference SQL (DuckDB) of each report, over the source tables.

@@ -173,17 +173,18 @@ def approx_top_k(
     questions: DataFrame,
     candidates: DataFrame,
     k: int = 10,
-    n_probe: int = 4,
-    cluster_size: int = 64,
+    probe_fraction: float = 0.5,
+    min_probe: int = 4,
     block: int = 16384,
     seed: int = 7,
 ) -> DataFrame:
     """For each question and kind, ``k`` near candidates from an IVF index.
 
-    Each kind's candidates are clustered (about ``cluster_size`` per
-    cluster); a question searches the ``n_probe`` nearest clusters of each
-    kind, widened until they hold at least ``k`` candidates.  Distances of
-    returned entries are exact.  Same output as :func:`exact_top_k`.
+    Each kind's ``n`` candidates are clustered into about ``sqrt(n)``
+    clusters; a question searches the nearest ``probe_fraction`` of a kind's
+    clusters (at least ``min_probe``), widened until they hold at least
+    ``k`` candidates.  Distances of returned entries are exact.  Same output
+    as :func:`exact_top_k`.
     """
     spark = candidates.sparkSession
     q = questions.where(F.col("embedding").isNotNull()).select("question_id", "embedding")
@@ -194,7 +195,7 @@ def approx_top_k(
     kind_sizes = {r["kind"]: r["n"] for r in c.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     centroids: dict[str, np.ndarray] = {}
     for kind, n in kind_sizes.items():
-        n_clusters = max(1, min(n, round(n / cluster_size)))
+        n_clusters = max(1, min(n, round(math.sqrt(n))))
         centroids[kind] = _kmeans_centroids(c.where(F.col("kind") == kind), n_clusters, seed)
 
     cent_bc = spark.sparkContext.broadcast(centroids)
@@ -227,6 +228,7 @@ def approx_top_k(
             d = (v * v).sum(1)[:, None] + (cc * cc).sum(1)[None, :] - 2 * v @ cc.T
             order = np.argsort(d, axis=1)
             n_c = np.array([counts.get((kd, j), 0) for j in range(len(cc))])
+            n_probe = max(min_probe, math.ceil(probe_fraction * len(cc)))
             for i in range(len(v)):
                 held, taken = 0, 0
                 for j in order[i]:

@@ -50,27 +50,23 @@ def bronze_bookings(source: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 # ------------------------------------------------------------------ silver
-def version_order(batch_col: str | None = None, columns: list[str] | None = None) -> list[Column]:
+def version_order(batch_col: str | None = None) -> list[Column]:
     """Order in which booking versions compete: latest first.
 
-    Latest ``event_timestamp`` (NULL lowest), then highest arrival batch
-    when known; the remaining columns only make the choice among exact ties
-    deterministic, so a replay keeps the same row.
+    Latest ``event_timestamp`` (NULL lowest), then the highest arrival batch
+    when known.  Rows still tied are copies in practice, and any one of them
+    is kept whole; not ordering by the other columns lets Spark read only
+    the columns a query needs.
     """
     order = [F.col("event_timestamp").desc_nulls_last()]
     if batch_col:
         order.append(F.col(batch_col).desc_nulls_last())
-    for c in columns or []:
-        if c not in ("event_timestamp", batch_col):
-            order.append(F.col(c).asc_nulls_first())
     return order
 
 
 def current_bookings(bronze: DataFrame, batch_col: str | None = None) -> DataFrame:
     """One row per clean booking id: its current version (bronze columns)."""
-    return latest_per_key(
-        bronze, ["booking_id"], version_order(batch_col, BRONZE_BOOKING_COLUMNS)
-    ).select(*BRONZE_BOOKING_COLUMNS)
+    return latest_per_key(bronze, ["booking_id"], version_order(batch_col)).select(*BRONZE_BOOKING_COLUMNS)
 
 
 def silver_ride_bookings(bronze: DataFrame, batch_col: str | None = None) -> DataFrame:
@@ -145,11 +141,21 @@ def key_first(silver_lookup_df: DataFrame, key_col: str) -> DataFrame:
     return silver_lookup_df.select(key_col, *[c for c in silver_lookup_df.columns if c != key_col])
 
 
+# Lookup-backed fact keys: (fact column, lookup name, lookup column, lookup key).
+FACT_LOOKUPS = {
+    "pickup_key": ("pickup_location", "locations", "location", "location_key"),
+    "drop_key": ("drop_location", "locations", "location", "location_key"),
+    "vehicle_key": ("vehicle_type", "vehicles", "vehicle_type", "vehicle_key"),
+    "payment_key": ("payment_method", "payments", "payment_method", "payment_key"),
+}
+
+
 def fact_ride_booking(
     silver_bookings: DataFrame,
     locations: DataFrame,
     payments: DataFrame,
     vehicles: DataFrame,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """The booking fact at booking grain.
 
@@ -159,24 +165,28 @@ def fact_ride_booking(
     and drop), vehicle and payment keys come from size-checked broadcast
     lookups into the silver lookups and stay NULL when the value has no
     exact match; the fact row is kept either way.
+
+    ``columns`` restricts the output (and the lookups performed) to the fact
+    columns a reader needs; by default all 19 are built.
     """
+    columns = columns or FACT_COLUMNS
+    lookups = {"locations": locations, "payments": payments, "vehicles": vehicles}
+    wanted = [k for k in FACT_LOOKUPS if k in columns]
     f = silver_bookings.select(
         "booking_key",
         surrogate_key("date").alias("date_key"),
         surrogate_key("time").alias("time_key"),
         surrogate_key("booking_status").alias("status_key"),
-        "pickup_location",
-        "drop_location",
-        "vehicle_type",
-        "payment_method",
+        *sorted({FACT_LOOKUPS[k][0] for k in wanted}),
         *[c for c in FACT_COLUMNS[8:]],
     )
-    small = small_sides({"locations": locations, "vehicles": vehicles, "payments": payments})
-    f = lookup_left_join(f, locations, "pickup_location", "location", "location_key", "pickup_key", small=small["locations"])
-    f = lookup_left_join(f, locations, "drop_location", "location", "location_key", "drop_key", small=small["locations"])
-    f = lookup_left_join(f, vehicles, "vehicle_type", "vehicle_type", "vehicle_key", "vehicle_key", small=small["vehicles"])
-    f = lookup_left_join(f, payments, "payment_method", "payment_method", "payment_key", "payment_key", small=small["payments"])
-    return f.select(*FACT_COLUMNS)
+    if wanted:
+        used = {FACT_LOOKUPS[k][1] for k in wanted}
+        small = small_sides({name: lookups[name] for name in sorted(used)})
+        for key in wanted:
+            fact_col, name, dim_col, dim_key = FACT_LOOKUPS[key]
+            f = lookup_left_join(f, lookups[name], fact_col, dim_col, dim_key, key, small=small[name])
+    return f.select(*columns)
 
 
 def silver_columns() -> list[str]:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.rides import models
 from starmart.plans.rides.schema import (
     BOOKING_SOURCE_SCHEMA,
+    FACT_COLUMNS,
     LOCATION_SCHEMA,
     PAYMENT_SCHEMA,
     VEHICLE_SCHEMA,
@@ -72,8 +73,12 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
+        return self.fact_columns(FACT_COLUMNS)
+
+    def fact_columns(self, columns: list[str]) -> DataFrame:
+        """The fact restricted to ``columns``, doing only the lookups they need."""
         return models.fact_ride_booking(
-            self.silver_bookings, self.silver_locations, self.silver_payments, self.silver_vehicles
+            self.silver_bookings, self.silver_locations, self.silver_payments, self.silver_vehicles, columns
         )
 
     @cached_property
