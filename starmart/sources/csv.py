@@ -99,33 +99,43 @@ def typed_booking_lines(lines: DataFrame, columns: list[str], field_count: int =
     or 0.
     """
     dl = data_lines(lines)
+    raw = dl.select(
+        "file_name",
+        "line_no",
+        F.size("fields").alias("_field_count"),
+        *[field(i).alias(f"_raw_{name}") for i, name in enumerate(columns, start=1)],
+    )
     converted: dict[str, Column] = {}
-    failures: list[Column] = []
     for i, name in enumerate(columns, start=1):
-        raw = field(i)
+        r = F.col(f"_raw_{name}")
         if i == 1:
-            value = parse_date(raw)
+            converted[name] = parse_date(r)
         elif i == 2:
-            value = normalize_time(raw)
+            converted[name] = normalize_time(r)
         elif i in _DECIMALS:
-            value = coerce_decimal(raw, *_DECIMALS[i])
+            converted[name] = coerce_decimal(r, *_DECIMALS[i])
         elif i in _FLAGS:
-            value = coerce_flag(raw)
+            converted[name] = coerce_flag(r)
         else:
-            value = raw
-        converted[name] = value
-        if value is not raw:
-            failures.append(F.when(conversion_failed(raw, value), F.lit(name)))
-    wrong_count = F.size("fields") != field_count
-    reason = F.when(wrong_count, F.lit("field_count")).otherwise(
-        F.nullif(F.concat_ws(",", *failures), F.lit(""))
-    )
-    typed = dl.select(
-        *[v.alias(k) for k, v in converted.items()],
+            converted[name] = r
+    # Converted values are computed once; the verdict compares them with the
+    # raw text in a separate projection instead of repeating the conversion.
+    values = raw.select(
         "file_name",
         "line_no",
-        reason.alias("reject_reason"),
+        "_field_count",
+        *[F.col(f"_raw_{name}") for name in columns if converted[name] is not None],
+        *[v.alias(k) for k, v in converted.items()],
+    )
+    failures = [
+        F.when(conversion_failed(F.col(f"_raw_{name}"), F.col(name)), F.lit(name))
+        for i, name in enumerate(columns, start=1)
+        if i in (1, 2) or i in _DECIMALS or i in _FLAGS
+    ]
+    reason = F.when(F.col("_field_count") != field_count, F.lit("field_count")).otherwise(
+        F.nullif(F.concat_ws(",", *failures), F.lit(""))
     )
+    typed = values.select(*columns, "file_name", "line_no", reason.alias("reject_reason"))
     return typed.select(
         *columns,
         event_timestamp("date", "time").alias("event_timestamp"),
