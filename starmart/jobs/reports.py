@@ -60,6 +60,27 @@ def distance_by_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.distance_by_time_of_day(s.fact_columns(["time_key", "ride_distance"]), s.dim_time)
 
 
+# A question as the front end would send it: Spark SQL over the star schema
+# with a named parameter.
+QUARTERS_ABOVE_RATING = """
+SELECT d.year, d.quarter, CAST(sum(f.driver_rating) AS DOUBLE) / count(f.driver_rating) AS avg_driver_rating
+FROM {fact} f JOIN {dim_date} d ON f.date_key = d.date_key
+GROUP BY d.year, d.quarter
+HAVING count(f.driver_rating) > 0 AND CAST(sum(f.driver_rating) AS DOUBLE) / count(f.driver_rating) > :threshold
+"""
+
+
+def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A parameterised SQL question over the star: quarters rated above 4.0."""
+    s = _star(spark, tables_dir)
+    return reports.adhoc_sql(
+        spark,
+        QUARTERS_ABOVE_RATING,
+        {"fact": s.fact_columns(["date_key", "driver_rating"]), "dim_date": s.dim_date},
+        {"threshold": 4.0},
+    )
+
+
 # Reference SQL (DuckDB) of each report, over the source tables.
 PAYMENT_METHOD_COUNT_SQL = "SELECT count(*) AS num_payments FROM payment_methods"
 
@@ -96,7 +117,10 @@ SELECT CASE WHEN h BETWEEN 5 AND 11 THEN 'Morning' WHEN h BETWEEN 12 AND 16 THEN
 FROM (SELECT *, CAST(substr("time", 1, 2) AS INT) AS h FROM facts WHERE "time" IS NOT NULL)
 GROUP BY 1 ORDER BY avg_distance DESC NULLS FIRST, time_of_day"""
 
+ADHOC_SQL_SQL = DRIVER_RATING_BY_QUARTER_SQL
+
 __all__ = [
+    "adhoc_sql",
     "bookings_by_status",
     "distance_by_time_of_day",
     "driver_rating_by_quarter",

@@ -10,7 +10,10 @@ shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.aggregates import mean_as_double, top_k
@@ -85,3 +88,19 @@ def distance_by_time_of_day(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     )
     means = joined.groupBy("time_of_day").agg(mean_as_double("ride_distance").alias("avg_distance"))
     return means.orderBy(F.col("avg_distance").desc_nulls_first(), F.col("time_of_day").asc())
+
+
+def adhoc_sql(
+    spark: SparkSession,
+    sql: str,
+    tables: Mapping[str, DataFrame],
+    args: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Run Spark SQL text over named DataFrames, with named parameters.
+
+    ``tables`` maps the names the text uses in braces (``{fact}``) to
+    DataFrames, and ``args`` binds ``:name`` parameter markers, so values
+    never need to be spliced into the text.  The statement is planned with
+    the rest of the query, so filters and column pruning reach the scans.
+    """
+    return spark.sql(sql, args=dict(args or {}), **dict(tables))

@@ -34,6 +34,7 @@ CASES = [
     (reports, "driver_rating_by_quarter"),
     (reports, "value_by_payment_method"),
     (reports, "distance_by_time_of_day"),
+    (reports, "adhoc_sql"),
     (scalars, "trim_line_ending"),
     (scalars, "strip_quotes"),
     (scalars, "normalize_time"),
