@@ -156,6 +156,7 @@ def fact_ride_booking(
     payments: DataFrame,
     vehicles: DataFrame,
     columns: list[str] | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The booking fact at booking grain.
 
@@ -167,7 +168,8 @@ def fact_ride_booking(
     exact match; the fact row is kept either way.
 
     ``columns`` restricts the output (and the lookups performed) to the fact
-    columns a reader needs; by default all 19 are built.
+    columns a reader needs; by default all 19 are built.  ``carry`` names
+    silver columns passed through unchanged (such as a partition column).
     """
     columns = columns or FACT_COLUMNS
     lookups = {"locations": locations, "payments": payments, "vehicles": vehicles}
@@ -179,6 +181,7 @@ def fact_ride_booking(
         surrogate_key("booking_status").alias("status_key"),
         *sorted({FACT_LOOKUPS[k][0] for k in wanted}),
         *[c for c in FACT_COLUMNS[8:]],
+        *carry,
     )
     if wanted:
         used = {FACT_LOOKUPS[k][1] for k in wanted}
@@ -186,7 +189,7 @@ def fact_ride_booking(
         for key in wanted:
             fact_col, name, dim_col, dim_key = FACT_LOOKUPS[key]
             f = lookup_left_join(f, lookups[name], fact_col, dim_col, dim_key, key, small=small[name])
-    return f.select(*columns)
+    return f.select(*columns, *carry)
 
 
 def silver_columns() -> list[str]:

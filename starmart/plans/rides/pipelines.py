@@ -41,6 +41,16 @@ from starmart.plans.rides.star import RideSources
 from starmart.plans.warehouse import Warehouse
 
 BRONZE_TABLES = ["ride_bookings", "locations", "payments", "vehicles"]
+
+# Silver bookings and the fact are laid out by booking month, so an upsert
+# rewrites only the months a batch touches.  Month keeps the partition count
+# small; a much larger warehouse would use the day itself.
+PARTITION = "booking_month"
+
+
+def with_partition(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """Add the booking-month partition column derived from a date column."""
+    return df.withColumn(PARTITION, F.trunc(F.col(date_col), "month"))
 SILVER_TABLES = ["ride_bookings", "date", "time", "status", "locations", "payments", "vehicles"]
 GOLD_TABLES = ["dim_date", "dim_time", "dim_status", "dim_location", "dim_payment", "dim_vehicle", "fact_ride_booking"]
 
@@ -111,10 +121,11 @@ def refresh_silver(wh: Warehouse, full_refresh: bool = False) -> None:
     bronze = wh.read("bronze", "ride_bookings")
     existing = None if full_refresh else wh.read_if_exists("silver", "ride_bookings")
     if existing is None:
-        wh.overwrite(models.silver_ride_bookings(bronze), "silver", "ride_bookings")
+        wh.overwrite(with_partition(models.silver_ride_bookings(bronze)), "silver", "ride_bookings", [PARTITION])
     else:
         mark = high_watermark(existing, "event_timestamp")
-        wh.upsert(models.silver_ride_bookings(newer_than_mark(bronze, mark)), "silver", "ride_bookings", ["booking_id"])
+        delta = with_partition(models.silver_ride_bookings(newer_than_mark(bronze, mark)))
+        wh.upsert(delta, "silver", "ride_bookings", ["booking_id"], partition_by=PARTITION)
 
     # Derived tables scan one column of all of bronze and keep unseen values.
     derived = {
@@ -157,11 +168,16 @@ def refresh_gold(wh: Warehouse, full_refresh: bool = False) -> None:
     lookups = [wh.read("silver", n) for n in ("locations", "payments", "vehicles")]
     existing = None if full_refresh else wh.read_if_exists("gold", "fact_ride_booking")
     if existing is None:
-        wh.overwrite(models.fact_ride_booking(silver, *lookups), "gold", "fact_ride_booking")
+        wh.overwrite(fact_model(silver, lookups), "gold", "fact_ride_booking", [PARTITION])
     else:
         mark = high_watermark(existing, "event_timestamp")
-        delta = models.fact_ride_booking(above_mark(silver, "event_timestamp", mark), *lookups)
-        wh.upsert(delta, "gold", "fact_ride_booking", ["booking_key"])
+        delta = fact_model(above_mark(silver, "event_timestamp", mark), lookups)
+        wh.upsert(delta, "gold", "fact_ride_booking", ["booking_key"], partition_by=PARTITION)
+
+
+def fact_model(silver: DataFrame, lookups: list[DataFrame]) -> DataFrame:
+    """The fact of silver bookings, carrying the booking-month partition."""
+    return models.fact_ride_booking(silver, *lookups, carry=(PARTITION,))
 
 
 def medallion_refresh(wh: Warehouse, full_refresh: bool = False) -> dict[str, int]:

@@ -172,18 +172,67 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, staging)}")
         return rows
 
-    def upsert(self, delta: DataFrame, layer: str, table: str, keys: Sequence[str]) -> int:
+    def upsert(
+        self,
+        delta: DataFrame,
+        layer: str,
+        table: str,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+    ) -> None:
         """Merge ``delta`` on ``keys``: replace matches, insert the rest.
 
         Nothing is deleted; the first run creates the table.  An empty delta
-        leaves the table untouched.  Returns the table's new row count.
+        leaves the table untouched.
+
+        With ``partition_by`` the table is laid out by that column and only
+        the partitions the delta touches are rewritten: those its rows go to
+        and those holding the rows it replaces (a corrected row can move to
+        another partition).  A touched partition left with no rows is
+        dropped.  Untouched partitions are never read or written, so a batch
+        costs what it touches rather than the size of the table.
         """
         target = self.read_if_exists(layer, table)
         if target is None:
-            return self._write(delta, layer, table, "overwrite")
+            self._write(delta, layer, table, "overwrite", [partition_by] if partition_by else None)
+            return
         if delta.isEmpty():
-            return self.read(layer, table).count()
-        return self.replace_from(merge_upsert(target, delta, keys), layer, table)
+            return
+        if partition_by is None:
+            self.replace_from(merge_upsert(target, delta, keys), layer, table)
+            return
+        keys = list(keys)
+        delta_keys = delta.select(*keys)
+        leaving = target.select(*keys, partition_by).join(delta_keys, keys, "left_semi").select(partition_by)
+        # Touched partition values: one row per partition, never per row.
+        touched = [r[0] for r in delta.select(partition_by).union(leaving).distinct().collect()]
+        values = [v for v in touched if v is not None]
+        in_touched = F.col(partition_by).isin(values)
+        if len(values) < len(touched):
+            in_touched = in_touched | F.col(partition_by).isNull()
+        merged = merge_upsert(target.where(in_touched), delta, keys)
+        staging = f"_staging_{table}"
+        self._write(merged, layer, staging, "overwrite", [partition_by])
+        rewritten = {r[0] for r in self.read(layer, staging).select(partition_by).distinct().collect()}
+        cols = self.read(layer, table).columns
+        # Overwrite only the partitions present in the staged rows.
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            self.read(layer, staging).select(*cols).write.insertInto(
+                f"{self.database(layer)}.{table}", overwrite=True
+            )
+        finally:
+            self.spark.conf.set(setting, before)
+        for v in touched:
+            if v not in rewritten:
+                spec = "NULL" if v is None else f"'{v}'"
+                self.spark.sql(
+                    f"ALTER TABLE {self.qualified(layer, table)} DROP IF EXISTS PARTITION ({partition_by} = {spec})"
+                )
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, staging)}")
+        self._written(layer, table)
 
     def append_new_keys(self, source: DataFrame, layer: str, table: str, keys: Sequence[str], anti_join=None) -> int:
         """Append the source rows whose key the table lacks; returns rows added.

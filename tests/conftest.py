@@ -10,16 +10,9 @@ import os
 import tempfile
 
 import pytest
-from oracle_helpers import assert_same_rows, duck, rows_of
+from oracle_helpers import data_dir
 from pyspark.sql import SparkSession
 
-__all__ = ["assert_same_rows", "duck", "rows_of", "data_dir"]
-
-
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -9,6 +9,11 @@ from decimal import Decimal
 import duckdb
 
 
+def data_dir(name: str) -> str:
+    """A table folder under ``TEST_DATA_DIR`` (sf0.001, sf0.01, sf0.1, odd)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with every Parquet table of the folder as a view of its name."""
     con = duckdb.connect()

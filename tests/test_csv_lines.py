@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 import csv_reference as ref
-from conftest import duck
+from oracle_helpers import duck
 from starmart.jobs import checks, csv_loads, scalars
 from starmart.plans.rides import source_load
 from starmart.sources.tables import read_source
@@ -16,7 +16,7 @@ from starmart.sources.tables import read_source
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
-    from conftest import data_dir
+    from oracle_helpers import data_dir
     import os
 
     path = data_dir(request.param)

@@ -87,7 +87,7 @@ def test_layer_reset_twice_leaves_empty_layers(spark, sf0001):
 
 
 def test_full_build_counts(spark, sf0001):
-    from conftest import duck
+    from oracle_helpers import duck
 
     con = duck(sf0001)
     ids = con.execute("SELECT count(DISTINCT replace(booking_id, '\"', '')) FROM ride_bookings").fetchall()[0][0]
@@ -113,3 +113,32 @@ def test_batches_then_replay_change_nothing(spark, sf0001):
     assert pipelines.table_counts(wh, tables) == before
     fact = wh.read("gold", "fact_ride_booking")
     assert fact.count() == fact.select("booking_key").distinct().count()
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
+    wh = scratch_warehouse(spark, "t_parts")
+    rows = [("a", "m1", 1), ("b", "m1", 2), ("c", "m2", 3), ("d", None, 4), ("f", "m4", 6)]
+    wh.upsert(spark.createDataFrame(rows, "k string, m string, v int"), "silver", "t", ["k"], partition_by="m")
+    # c moves from m2 to m3 (m2 empties), a changes in place, e arrives without a partition value.
+    delta = spark.createDataFrame([("c", "m3", 30), ("a", "m1", 10), ("e", None, 5)], "k string, m string, v int")
+    wh.upsert(delta, "silver", "t", ["k"], partition_by="m")
+    got = sorted(map(tuple, wh.read("silver", "t").select("k", "m", "v").collect()), key=repr)
+    assert got == sorted(
+        [("a", "m1", 10), ("b", "m1", 2), ("c", "m3", 30), ("d", None, 4), ("e", None, 5), ("f", "m4", 6)], key=repr
+    )
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('silver', 't')}").collect()}
+    assert "m=m2" not in parts and "m=m4" in parts
+
+
+def test_incremental_replay_equals_batch_rules(spark, sf0001):
+    from oracle_helpers import duck
+
+    got = {(r.load_batch, r.table_name): r.row_count for r in jobs.warehouse_incremental_replay(spark, sf0001).collect()}
+    con = duck(sf0001)
+    passing = """(SELECT r.* FROM ride_bookings r WHERE r.event_timestamp > coalesce((SELECT max(event_timestamp)
+        FROM ride_bookings e WHERE e.load_batch < r.load_batch), TIMESTAMP '1900-01-01 00:00:00'))"""
+    for b, n_rows, n_ids in con.execute(f"""SELECT b.load_batch, (SELECT count(*) FROM {passing} p WHERE p.load_batch <= b.load_batch),
+          (SELECT count(DISTINCT replace(booking_id, '"', '')) FROM {passing} p WHERE p.load_batch <= b.load_batch)
+        FROM (SELECT DISTINCT load_batch FROM ride_bookings) b""").fetchall():
+        assert got[(b, "bronze.ride_bookings")] == n_rows
+        assert got[(b, "silver.ride_bookings")] == got[(b, "gold.fact_ride_booking")] == n_ids

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from oracle_helpers import assert_same_rows, duck
 from starmart.jobs import checks, models, pipelines, relational, reports, retrieval, scalars
 
 CASES = [
@@ -106,7 +106,7 @@ def test_preview_limit_returns_real_rows(spark, sf001):
 
 def test_silver_keeps_one_latest_version_per_id_on_odd_rows(spark, odd):
     """Among versions tied on timestamp and batch any one whole row may be kept."""
-    from conftest import rows_of
+    from oracle_helpers import rows_of
     from starmart.jobs import models as m
 
     tied_sql = m.SILVER_RIDE_BOOKINGS_SQL.replace("row_number() OVER", "rank() OVER")

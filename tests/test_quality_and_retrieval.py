@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import duck
+from oracle_helpers import duck
 from starmart.jobs import checks, retrieval
 from starmart.operators import retrieval as ret
 
@@ -40,7 +40,7 @@ def _brute_force_report(con):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quality_report_matches_brute_force(spark, folder):
-    from conftest import data_dir
+    from oracle_helpers import data_dir
 
     d = data_dir(folder)
     got = {r.rule_id: r.failures for r in checks.quality_report(spark, d).collect()}
