@@ -24,7 +24,7 @@ from starmart.functions.calendar import (
     time_of_day,
     time_parts,
 )
-from starmart.functions.csv_fields import split_csv_line
+from starmart.functions.csv_fields import first_csv_field, split_csv_line, unquote_field
 from starmart.functions.keys import surrogate_key
 
 __all__ = [
@@ -36,6 +36,7 @@ __all__ = [
     "date_parts",
     "empty_to_null",
     "event_timestamp",
+    "first_csv_field",
     "normalize_time",
     "parse_date",
     "split_csv_line",
@@ -45,4 +46,5 @@ __all__ = [
     "time_of_day",
     "time_parts",
     "trim_line_ending",
+    "unquote_field",
 ]

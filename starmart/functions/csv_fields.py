@@ -18,7 +18,8 @@ _FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
 _QUOTED = r'(?s)\A".*"\z'
 
 
-def _unquote(f: Column) -> Column:
+def unquote_field(f: Column) -> Column:
+    """A field without its enclosing quotes, ``""`` read as ``"``; others unchanged."""
     inner = F.substring(f, F.lit(2), F.length(f) - F.lit(2))
     return F.when(
         (F.length(f) >= 2) & f.rlike(_QUOTED),
@@ -34,4 +35,10 @@ def split_csv_line(line: Column | str) -> Column:
     """
     line = F.col(line) if isinstance(line, str) else line
     raw = F.regexp_extract_all(line, F.lit(_FIELD), F.lit(1))
-    return F.transform(raw, _unquote)
+    return F.transform(raw, unquote_field)
+
+
+def first_csv_field(line: Column | str) -> Column:
+    """Field 1 of a line, unquoted, extracted without splitting the rest."""
+    line = F.col(line) if isinstance(line, str) else line
+    return unquote_field(F.regexp_extract(line, r'\A("(?:[^"]|"")*"|[^,]*)', 1))

@@ -12,7 +12,7 @@ from starmart.plans.rides.schema import (
     LENGTH_LIMITS,
     REQUIRED_COLUMNS,
 )
-from starmart.sources.csv import data_lines, field
+from starmart.sources.csv import data_lines, first_field
 from starmart.sources.tables import read_source
 
 
@@ -57,8 +57,8 @@ def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booking CSV date texts that are not real zero-padded dates, with line counts."""
-    lines = data_lines(read_source(spark, tables_dir, "booking_csv_lines"))
-    dates = lines.select(field(1).alias("date_text"))
+    lines = data_lines(read_source(spark, tables_dir, "booking_csv_lines"), split=False)
+    dates = lines.select(first_field("text").alias("date_text"))
     return quality.check_date_format(dates, "date_text")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.common import scratch_warehouse
 from starmart.plans.rides import source_load
-from starmart.sources.csv import data_lines
 from starmart.sources.tables import read_source
 
 
@@ -18,16 +17,20 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of every booking line that converts; the rest are quarantined.
 
-    Rejected lines are written, with file, line number, text and reason, to
-    ``bronze.booking_line_rejects`` of a fresh warehouse.
+    Lines are parsed once into ``bronze.booking_lines`` of a fresh warehouse,
+    with their verdict; loaded rows and the quarantine
+    (``bronze.booking_line_rejects``: file, line number, text and reason)
+    are then routed from the stored verdict.  Filtering the unparsed plan on
+    the verdict instead would make Spark push the filter below the parsing
+    and evaluate the field split once per referenced field.
     """
     lines = _lines(spark, tables_dir)
-    typed = source_load.typed_lines(lines)
     wh = scratch_warehouse(spark, "typed_scan")
-    rejects = typed.where(F.col("reject_reason").isNotNull()).select("file_name", "line_no", "reject_reason")
-    texts = data_lines(lines).select("file_name", "line_no", "text")
-    wh.overwrite(rejects.join(texts, ["file_name", "line_no"]), "bronze", "booking_line_rejects")
-    return typed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    wh.overwrite(source_load.typed_lines(lines, keep_text=True), "bronze", "booking_lines")
+    stored = wh.read("bronze", "booking_lines")
+    rejects = stored.where(F.col("reject_reason").isNotNull()).select("file_name", "line_no", "text", "reject_reason")
+    wh.overwrite(rejects, "bronze", "booking_line_rejects")
+    return stored.where(F.col("reject_reason").isNull()).drop("reject_reason", "text")
 
 
 def csv_batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

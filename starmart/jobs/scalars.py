@@ -83,7 +83,8 @@ def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct CSV date texts with the date each names (NULL if none)."""
-    texts = data_lines(_csv_lines(spark, tables_dir)).select(F.get("fields", 0).alias("date_text")).distinct()
+    lines = data_lines(_csv_lines(spark, tables_dir), split=False)
+    texts = lines.select(fn.first_csv_field("text").alias("date_text")).distinct()
     return texts.select("date_text", fn.parse_date("date_text").alias("parsed"))
 
 

@@ -78,7 +78,14 @@ def block_scorer(k: int):
 
     def score(questions: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if questions.empty or candidates.empty:
-            return pd.DataFrame({"question_id": [], "kind": [], "entry_id": [], "distance": []})
+            return pd.DataFrame(
+                {
+                    "question_id": pd.Series([], dtype="int64"),
+                    "kind": pd.Series([], dtype=object),
+                    "entry_id": pd.Series([], dtype="int64"),
+                    "distance": pd.Series([], dtype="float64"),
+                }
+            )
         q_ids = questions["question_id"].to_numpy(np.int64)
         q = np.stack(questions["embedding"].to_numpy()).astype(np.float64)
         out = []
@@ -144,10 +151,11 @@ def exact_top_k(
     c = candidates.where(F.col("embedding").isNotNull()).select("entry_id", "kind", "embedding")
     qb = _blocks(q.count(), question_block)
     cb = _blocks(c.count(), candidate_block)
-    q_rep = q.withColumn("qb", F.pmod(F.xxhash64("question_id"), F.lit(qb))).withColumn(
+    # Block numbers are ints on both sides, so the co-grouped keys match.
+    q_rep = q.withColumn("qb", F.pmod(F.xxhash64("question_id"), F.lit(qb)).cast("int")).withColumn(
         "cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)))
     )
-    c_rep = c.withColumn("cb", F.pmod(F.xxhash64("entry_id"), F.lit(cb))).withColumn(
+    c_rep = c.withColumn("cb", F.pmod(F.xxhash64("entry_id"), F.lit(cb)).cast("int")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
     )
 
@@ -198,36 +206,40 @@ def approx_top_k(
         n_clusters = max(1, min(n, round(math.sqrt(n))))
         centroids[kind] = _kmeans_centroids(c.where(F.col("kind") == kind), n_clusters, seed)
 
-    cent_bc = spark.sparkContext.broadcast(centroids)
+    # Clusters get one id across kinds: a kind's offset plus its local index.
+    offsets, total = {}, 0
+    for kind in sorted(centroids):
+        offsets[kind] = total
+        total += len(centroids[kind])
+    cent_bc = spark.sparkContext.broadcast((centroids, offsets))
 
     @F.pandas_udf(T.IntegerType())
     def nearest_cluster(kind: pd.Series, emb: pd.Series) -> pd.Series:
-        cents = cent_bc.value
+        cents, offs = cent_bc.value
         out = np.zeros(len(kind), dtype=np.int32)
+        kinds = kind.to_numpy()
         for kd in kind.unique():
-            idx = np.where(kind.to_numpy() == kd)[0]
+            idx = np.where(kinds == kd)[0]
             v = np.stack(emb.to_numpy()[idx]).astype(np.float64)
             cc = cents[kd]
             d = (v * v).sum(1)[:, None] + (cc * cc).sum(1)[None, :] - 2 * v @ cc.T
-            out[idx] = d.argmin(axis=1)
+            out[idx] = offs[kd] + d.argmin(axis=1)
         return pd.Series(out)
 
     assigned = c.withColumn("cluster", nearest_cluster("kind", "embedding"))
-    sizes_rows = assigned.groupBy("kind", "cluster").agg(F.count(F.lit(1)).alias("n")).collect()
-    sizes = {(r["kind"], r["cluster"]): r["n"] for r in sizes_rows}
+    # Cluster sizes: one row per cluster of the index.
+    sizes = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
     sizes_bc = spark.sparkContext.broadcast(sizes)
 
-    probe_schema = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("cluster", T.IntegerType())]))
-
-    @F.pandas_udf(probe_schema)
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def probes(emb: pd.Series) -> pd.Series:
-        cents, counts = cent_bc.value, sizes_bc.value
+        (cents, offs), counts = cent_bc.value, sizes_bc.value
         v = np.stack(emb.to_numpy()).astype(np.float64)
         lists = [[] for _ in range(len(v))]
         for kd, cc in cents.items():
             d = (v * v).sum(1)[:, None] + (cc * cc).sum(1)[None, :] - 2 * v @ cc.T
             order = np.argsort(d, axis=1)
-            n_c = np.array([counts.get((kd, j), 0) for j in range(len(cc))])
+            n_c = np.array([counts.get(offs[kd] + j, 0) for j in range(len(cc))])
             n_probe = max(min_probe, math.ceil(probe_fraction * len(cc)))
             for i in range(len(v)):
                 held, taken = 0, 0
@@ -236,20 +248,15 @@ def approx_top_k(
                         break
                     if n_c[j] == 0:
                         continue
-                    lists[i].append({"kind": kd, "cluster": int(j)})
+                    lists[i].append(int(offs[kd] + j))
                     held += n_c[j]
                     taken += 1
         return pd.Series(lists)
 
-    probed = q.select("question_id", "embedding", F.explode(probes("embedding")).alias("p")).select(
-        "question_id", "embedding", "p.kind", "p.cluster"
-    )
+    probed = q.select("question_id", "embedding", F.explode(probes("embedding")).alias("cluster"))
     # Split big clusters and popular clusters into bounded blocks.
-    q_counts = probed.groupBy("kind", "cluster").agg(F.count(F.lit(1)).alias("nq"))
-    stats = q_counts.join(
-        assigned.groupBy("kind", "cluster").agg(F.count(F.lit(1)).alias("nc")), ["kind", "cluster"]
-    ).select(
-        "kind",
+    q_counts = probed.groupBy("cluster").agg(F.count(F.lit(1)).alias("nq"))
+    stats = q_counts.join(assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("nc")), "cluster").select(
         "cluster",
         F.greatest(F.lit(1), F.ceil(F.col("nq") / F.lit(block))).cast("int").alias("qb_n"),
         F.greatest(F.lit(1), F.ceil(F.col("nc") / F.lit(block))).cast("int").alias("cb_n"),
@@ -257,18 +264,18 @@ def approx_top_k(
     # One row per probed cluster: bounded by the index size.
     stats = F.broadcast(stats)
     q_rep = (
-        probed.join(stats, ["kind", "cluster"])
-        .withColumn("qb", F.pmod(F.xxhash64("question_id"), F.col("qb_n")))
+        probed.join(stats, "cluster")
+        .withColumn("qb", F.pmod(F.xxhash64("question_id"), F.col("qb_n")).cast("int"))
         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("cb_n") - 1)))
-        .select("kind", "cluster", "qb", "cb", "question_id", "embedding")
+        .select("cluster", "qb", "cb", "question_id", "embedding")
     )
     c_rep = (
-        assigned.join(stats, ["kind", "cluster"])
-        .withColumn("cb", F.pmod(F.xxhash64("entry_id"), F.col("cb_n")))
+        assigned.join(stats, "cluster")
+        .withColumn("cb", F.pmod(F.xxhash64("entry_id"), F.col("cb_n")).cast("int"))
         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("qb_n") - 1)))
-        .select("kind", "cluster", "qb", "cb", "entry_id", "embedding")
+        .select("cluster", "qb", "cb", "entry_id", "kind", "embedding")
     )
 
-    keys = ["kind", "cluster", "qb", "cb"]
+    keys = ["cluster", "qb", "cb"]
     scored = q_rep.groupBy(*keys).cogroup(c_rep.groupBy(*keys)).applyInPandas(block_scorer(k), TOP_K_SCHEMA)
     return _rank(scored, k)

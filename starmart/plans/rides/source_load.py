@@ -35,9 +35,9 @@ class FileVerdict:
     reason: str | None
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed booking rows of every data line, with ``reject_reason``."""
-    return typed_booking_lines(lines, BOOKING_CSV_COLUMNS)
+    return typed_booking_lines(lines, BOOKING_CSV_COLUMNS, keep_text=keep_text)
 
 
 def file_verdicts(typed: DataFrame) -> list[FileVerdict]:

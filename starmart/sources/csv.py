@@ -21,6 +21,7 @@ from starmart.functions import (
     conversion_failed,
     empty_to_null,
     event_timestamp,
+    first_csv_field,
     normalize_time,
     parse_date,
     split_csv_line,
@@ -59,20 +60,29 @@ def write_lookup_csv(df: DataFrame, path: str, header: list[str]) -> None:
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, split: bool = True) -> DataFrame:
     """Data lines of part files, with their text and fields.
 
     ``lines`` holds ``(file_name, line_no, line)``.  Line 1 of each file is
     the header; blank lines are skipped.  CR and LF are stripped from both
-    ends, so CRLF and LF files give the same rows.  Adds ``text`` and
-    ``fields`` (array of unquoted field texts).
+    ends, so CRLF and LF files give the same rows.  Adds ``text`` and, with
+    ``split``, ``fields`` (array of unquoted field texts).
     """
     text = trim_line_ending("line")
-    return (
-        lines.select("file_name", "line_no", text.alias("text"))
-        .where((F.col("line_no") > 1) & (F.col("text") != ""))
-        .select("file_name", "line_no", "text", split_csv_line("text").alias("fields"))
+    kept = lines.select("file_name", "line_no", text.alias("text")).where(
+        (F.col("line_no") > 1) & (F.col("text") != "")
     )
+    if not split:
+        return kept
+    return kept.select("file_name", "line_no", "text", split_csv_line("text").alias("fields"))
+
+
+def first_field(text: Column | str) -> Column:
+    """Field 1 of a line's text, unquoted, with NULL spellings as NULL.
+
+    Extracts only the leading field, for checks that need nothing else.
+    """
+    return empty_to_null(first_csv_field(text))
 
 
 def field(i: int) -> Column:
@@ -88,7 +98,9 @@ _DECIMALS = {9: (3, 1), 10: (3, 1), 17: (5, 1), 18: (4, 2), 19: (2, 1), 20: (2,
 _FLAGS = (11, 13, 15)
 
 
-def typed_booking_lines(lines: DataFrame, columns: list[str], field_count: int = 21) -> DataFrame:
+def typed_booking_lines(
+    lines: DataFrame, columns: list[str], field_count: int = 21, keep_text: bool = False
+) -> DataFrame:
     """Convert booking data lines to typed columns, keeping the verdict.
 
     Returns the typed ``columns`` (21 source fields), ``event_timestamp``,
@@ -96,12 +108,14 @@ def typed_booking_lines(lines: DataFrame, columns: list[str], field_count: int =
     loads, otherwise ``field_count`` or a comma-separated list of the fields
     that failed to convert.  Dates are ``y-M-d`` real dates, times become
     ``HH:mm:ss``, decimals round half up and overflow fails, flags are 1, 1.0
-    or 0.
+    or 0.  With ``keep_text`` the line's text is kept as ``text``.
     """
     dl = data_lines(lines)
+    text = ["text"] if keep_text else []
     raw = dl.select(
         "file_name",
         "line_no",
+        *text,
         F.size("fields").alias("_field_count"),
         *[field(i).alias(f"_raw_{name}") for i, name in enumerate(columns, start=1)],
     )
@@ -123,6 +137,7 @@ def typed_booking_lines(lines: DataFrame, columns: list[str], field_count: int =
     values = raw.select(
         "file_name",
         "line_no",
+        *text,
         "_field_count",
         *[F.col(f"_raw_{name}") for name in columns if converted[name] is not None],
         *[v.alias(k) for k, v in converted.items()],
@@ -135,11 +150,12 @@ def typed_booking_lines(lines: DataFrame, columns: list[str], field_count: int =
     reason = F.when(F.col("_field_count") != field_count, F.lit("field_count")).otherwise(
         F.nullif(F.concat_ws(",", *failures), F.lit(""))
     )
-    typed = values.select(*columns, "file_name", "line_no", reason.alias("reject_reason"))
+    typed = values.select(*columns, "file_name", "line_no", *text, reason.alias("reject_reason"))
     return typed.select(
         *columns,
         event_timestamp("date", "time").alias("event_timestamp"),
         "file_name",
         "line_no",
         "reject_reason",
+        *text,
     )
