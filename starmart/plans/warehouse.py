@@ -196,24 +196,39 @@ class Warehouse:
         if target is None:
             self._write(delta, layer, table, "overwrite", [partition_by] if partition_by else None)
             return
-        if delta.isEmpty():
-            return
         if partition_by is None:
-            self.replace_from(merge_upsert(target, delta, keys), layer, table)
+            if not delta.isEmpty():
+                self.replace_from(merge_upsert(target, delta, keys), layer, table)
             return
         keys = list(keys)
         delta_keys = delta.select(*keys)
         leaving = target.select(*keys, partition_by).join(delta_keys, keys, "left_semi").select(partition_by)
         # Touched partition values: one row per partition, never per row.
+        # An empty delta touches nothing.
         touched = [r[0] for r in delta.select(partition_by).union(leaving).distinct().collect()]
+        if not touched:
+            return
         values = [v for v in touched if v is not None]
         in_touched = F.col(partition_by).isin(values)
         if len(values) < len(touched):
             in_touched = in_touched | F.col(partition_by).isNull()
         merged = merge_upsert(target.where(in_touched), delta, keys)
         staging = f"_staging_{table}"
-        self._write(merged, layer, staging, "overwrite", [partition_by])
-        rewritten = {r[0] for r in self.read(layer, staging).select(partition_by).distinct().collect()}
+        # The partitions the staged rows fill are observed during the write.
+        obs = Observation(f"parts_{layer}_{table}")
+        observed = merged.observe(
+            obs,
+            F.collect_set(partition_by).alias("parts"),
+            F.max(F.col(partition_by).isNull().cast("int")).alias("has_null"),
+        )
+        observed.write.format("parquet").mode("overwrite").partitionBy(partition_by).saveAsTable(
+            f"{self.database(layer)}.{staging}"
+        )
+        self._written(layer, staging)
+        metrics = obs.get
+        rewritten = set(metrics["parts"] or [])
+        if metrics["has_null"]:
+            rewritten.add(None)
         cols = self.read(layer, table).columns
         # Overwrite only the partitions present in the staged rows.
         setting = "spark.sql.sources.partitionOverwriteMode"
