@@ -84,7 +84,7 @@ def enforce_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the source tables.
+# Expected-result SQL (DuckDB) over the source tables.
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, booking_id, load_batch FROM ride_bookings WHERE \"{c}\" IS NULL"
     for c in REQUIRED_COLUMNS

@@ -135,7 +135,7 @@ def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("silver", "bookings")
 
 
-# Reference SQL (DuckDB) over the source tables.
+# Expected-result SQL (DuckDB) over the source tables.
 _SILVER_COLS = ", ".join(f'"{c}" AS "{SILVER_RENAMES.get(c, c)}"' for c in BRONZE_BOOKING_COLUMNS)
 
 SILVER_RIDE_BOOKINGS_SQL = f"""WITH {FACTS_CTE}

@@ -1,6 +1,6 @@
-"""Shared fragments of the reference SQL that tests run in DuckDB.
+"""Shared fragments of the expected-result SQL that tests run in DuckDB.
 
-The jobs' reference SQL is written over the source tables registered as
+The jobs' expected-result SQL is written over the source tables registered as
 views under their own names.  These fragments restate, in plain SQL, the
 rules the Spark code implements with DataFrame expressions.
 """

@@ -132,7 +132,7 @@ def time_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return above.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB) over the source tables.
+# Expected-result SQL (DuckDB) over the source tables.
 _CLEAN_BRONZE = """SELECT "date", {time} AS "time", replace(booking_id, '"', '') AS booking_id, booking_status,
   replace(customer_id, '"', '') AS customer_id, vehicle_type, pickup_location, drop_location, avg_vtat, avg_ctat,
   cancelled_rides_by_customer, reason_for_cancelling_by_customer, cancelled_rides_by_driver,

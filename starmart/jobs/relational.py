@@ -193,7 +193,7 @@ def not_in_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.not_in_anti_join(source, target, "drop_location")
 
 
-# Reference SQL (DuckDB) over the source tables.
+# Expected-result SQL (DuckDB) over the source tables.
 PROJECT_RENAME_SQL = "SELECT " + ", ".join(
     f'"{c}" AS "{SILVER_RENAMES.get(c, c)}"' for c in BRONZE_BOOKING_COLUMNS
 ) + " FROM ride_bookings"

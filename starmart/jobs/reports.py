@@ -81,7 +81,7 @@ def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of each report, over the source tables.
+# Expected-result SQL (DuckDB) of each report, over the source tables.
 PAYMENT_METHOD_COUNT_SQL = "SELECT count(*) AS num_payments FROM payment_methods"
 
 TOP_VEHICLE_TYPES_SQL = f"""WITH {FACTS_CTE}

@@ -31,7 +31,7 @@ def context_top_k_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrieval.approx_top_k(questions, candidates, k=10)
 
 
-# Reference SQL (DuckDB) over the source tables.
+# Expected-result SQL (DuckDB) over the source tables.
 CONTEXT_CORPUS_SQL = """SELECT sha256(content) || '-' || kind AS id, kind, content, min(entry_id) AS first_entry_id,
   count(*) AS copies FROM context_items GROUP BY kind, content"""
 

@@ -134,7 +134,7 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ids.select("booking_id", fn.surrogate_key("booking_id").alias("booking_key"))
 
 
-# Reference SQL (DuckDB) over the source tables.
+# Expected-result SQL (DuckDB) over the source tables.
 STRIP_QUOTES_SQL = """SELECT DISTINCT 'booking_id' AS column_name, booking_id AS value,
   replace(booking_id, '"', '') AS cleaned FROM ride_bookings WHERE booking_id IS NOT NULL
 UNION ALL

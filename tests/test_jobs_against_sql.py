@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB running it."""
+"""Every job that has expected-result SQL gives the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
