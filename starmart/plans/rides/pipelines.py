@@ -26,6 +26,9 @@ with it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +51,20 @@ BRONZE_TABLES = ["ride_bookings", "locations", "payments", "vehicles"]
 PARTITION = "booking_month"
 
 
+def run_together(tasks: list[Callable[[], object]]) -> list[object]:
+    """Run independent writes as concurrent Spark jobs; re-raise the first failure.
+
+    Small tables (lookups, derived dimensions) each need only a few tasks,
+    so submitting them together keeps the cluster busy instead of paying
+    each job's start-up in turn.
+    """
+    if len(tasks) < 2:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def with_partition(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Add the booking-month partition column derived from a date column."""
     return df.withColumn(PARTITION, F.trunc(F.col(date_col), "month"))
@@ -103,8 +120,9 @@ def bronze_incremental_load(wh: Warehouse, extract: DataFrame, lookups: dict[str
     else:
         appended = wh.append(delta, "bronze", "ride_bookings")
     counts = {"bronze.ride_bookings": appended}
-    for name, df in lookups.items():
-        counts[f"bronze.{name}"] = wh.truncate_reload(df, "bronze", name)
+    names = list(lookups)
+    reloaded = run_together([lambda n=n: wh.truncate_reload(lookups[n], "bronze", n) for n in names])
+    counts.update({f"bronze.{n}": r for n, r in zip(names, reloaded)})
     return counts
 
 
@@ -133,11 +151,13 @@ def refresh_silver(wh: Warehouse, full_refresh: bool = False) -> None:
         "time": (models.silver_time(bronze), ["time"]),
         "status": (models.silver_status(bronze), ["status_name"]),
     }
-    for name, (df, keys) in derived.items():
+    def refresh_derived(name: str, df: DataFrame, keys: list[str]) -> None:
         if full_refresh or not wh.exists("silver", name):
             wh.overwrite(df, "silver", name)
         else:
             wh.append_new_keys(df, "silver", name, keys)
+
+    run_together([lambda n=n, d=d, k=k: refresh_derived(n, d, k) for n, (d, k) in derived.items()])
     publish_silver_lookups(wh)
 
 
@@ -148,22 +168,30 @@ def refresh_gold(wh: Warehouse, full_refresh: bool = False) -> None:
         "dim_date": (models.dim_date(wh.read("silver", "date")), ["date_key"]),
         "dim_time": (models.dim_time(wh.read("silver", "time")), ["time_key"]),
     }
-    for name, (df, keys) in appended.items():
+    def refresh_appended(name: str, df: DataFrame, keys: list[str]) -> None:
         if full_refresh or not wh.exists("gold", name):
             wh.overwrite(df, "gold", name)
         else:
             wh.append_new_keys(df, "gold", name, keys)
 
-    statuses = models.dim_status(wh.read("silver", "status"))
-    current = None if full_refresh else wh.read_if_exists("gold", "dim_status")
-    if current is None:
-        wh.overwrite(statuses, "gold", "dim_status")
-    else:
-        wh.append_new_keys(statuses, "gold", "dim_status", ["status_key"], anti_join=not_in_anti_join)
+    def refresh_status() -> None:
+        statuses = models.dim_status(wh.read("silver", "status"))
+        current = None if full_refresh else wh.read_if_exists("gold", "dim_status")
+        if current is None:
+            wh.overwrite(statuses, "gold", "dim_status")
+        else:
+            wh.append_new_keys(statuses, "gold", "dim_status", ["status_key"], anti_join=not_in_anti_join)
 
-    for name, (_src, _nk, key_col, dim) in LOOKUPS.items():
+    def rebuild_lookup(name: str, key_col: str, dim: str) -> None:
         wh.overwrite(models.key_first(wh.read("silver", name), key_col), "gold", dim)
 
+    # The six dimensions are independent tables: refresh them together.
+    run_together(
+        [lambda n=n, d=d, k=k: refresh_appended(n, d, k) for n, (d, k) in appended.items()]
+        + [refresh_status]
+        + [lambda n=n, kc=kc, dm=dm: rebuild_lookup(n, kc, dm) for n, (_s, _nk, kc, dm) in LOOKUPS.items()]
+    )
+
     silver = wh.read("silver", "ride_bookings")
     lookups = [wh.read("silver", n) for n in ("locations", "payments", "vehicles")]
     existing = None if full_refresh else wh.read_if_exists("gold", "fact_ride_booking")
