@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from starmart.llm import text as T
 
@@ -188,10 +189,8 @@ def encoded(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
                 lists.append(pa.array(starts, pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([*batch.columns, *lists], [*batch.schema.names, *added])
 
-    schema = docs.schema
-    for name in added:
-        schema = schema.add(name, "array<int>")
-    return docs.mapInArrow(encode, schema)
+    lists = [StructField(name, ArrayType(IntegerType())) for name in added]
+    return docs.mapInArrow(encode, StructType(docs.schema.fields + lists))
 
 
 def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
