@@ -55,7 +55,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, and the offsets that part them; null is empty."""
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, raw, data = column.buffers()
