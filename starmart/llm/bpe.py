@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from starmart.llm import text as T
 
@@ -193,6 +193,19 @@ def encoded(docs: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
     return docs.mapInArrow(encode, StructType(docs.schema.fields + lists))
 
 
+def decoded(docs: DataFrame, ranks: bytes, column: str = "token_ids") -> DataFrame:
+    """``docs`` with ``decoded``, the bytes that the ids in ``column`` stand for; null ids give null."""
+    docs = docs.drop("decoded")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(ranks)
+        for batch in batches:
+            texts = [None if ids.values is None else own.decode(ids.values.to_numpy(zero_copy_only=False)) for ids in batch.column(column)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+
+    return docs.mapInArrow(decode, StructType([*docs.schema.fields, StructField("decoded", BinaryType())]))
+
+
 def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Fingerprints of each text's ids and of the bytes decoded from them, to compare tokenizers by.
 
