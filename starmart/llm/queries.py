@@ -28,8 +28,11 @@ def span_columns(spans: str, base: tuple[str, ...]) -> list[Column]:
     def written(chosen: Column) -> Column:
         return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base]
-    digest = F.sha2(written(F.filter(spans, lambda s: s["kind"].isin(*base))).cast("binary"), 256)
+    def of(*kinds: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    digest = F.sha2(written(of(*base)).cast("binary"), 256)
     return [*counts, digest.alias("base_sha256"), written(F.col(spans)).alias("spans")]
 
 
