@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field starts at the beginning of the line or right after a comma and is
-# either a quoted run (doubled quotes allowed inside) or a run of non-commas.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
-_QUOTED = r'(?s)\A".*"\z'
+# Quoted runs and characters other than commas, up to the next comma outside
+# quotes.  No part is given back, so fields of any length need little stack.
+_RUN = r'((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+_FIELD = r"(?<=^|,)" + _RUN
+_QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 
 
 def unquote_field(f: Column) -> Column:
@@ -41,4 +42,4 @@ def split_csv_line(line: Column | str) -> Column:
 def first_csv_field(line: Column | str) -> Column:
     """Field 1 of a line, unquoted, extracted without splitting the rest."""
     line = F.col(line) if isinstance(line, str) else line
-    return unquote_field(F.regexp_extract(line, r'\A("(?:[^"]|"")*"|[^,]*)', 1))
+    return unquote_field(F.regexp_extract(line, r"\A" + _RUN, 1))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import clean_id
+from starmart.jobs.common import scratch_warehouse
 from starmart.operators import quality
+from starmart.plans.rides.pipelines import append_valid_loads
 from starmart.plans.rides.schema import (
     ACCEPTED_STATUSES,
     LENGTH_LIMITS,
@@ -77,11 +79,9 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Primary-key, not-null and length violations of each arrival batch."""
-    b = _bookings(spark, tables_dir)
-    return quality.constraint_violations(
-        b, "load_batch", clean_id("booking_id"), REQUIRED_COLUMNS, LENGTH_LIMITS
-    )
+    """Load the arrival batches that keep all constraints; returns the violations for which the others are refused."""
+    wh = scratch_warehouse(spark, "constraints")
+    return append_valid_loads(wh, _bookings(spark, tables_dir), "bronze", "booking_source")
 
 
 # Expected-result SQL (DuckDB) over the source tables.

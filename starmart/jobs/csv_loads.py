@@ -34,17 +34,24 @@ def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per part file: data lines, lines that load and lines rejected."""
-    typed = source_load.typed_lines(_lines(spark, tables_dir))
-    ok = F.col("reject_reason").isNull()
-    return typed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(ok).alias("loaded"),
-        F.count_if(~ok).alias("rejected"),
+    """Per part file: data lines, lines that load and lines rejected; a file with a header only has none."""
+    lines = _lines(spark, tables_dir)
+    reason = F.col("reject_reason")
+    verdicts = source_load.typed_lines(lines).select("file_name", reason.isNull().cast("int").alias("loaded"))
+    files = lines.select("file_name", F.lit(None).cast("int").alias("loaded"))
+    return verdicts.unionByName(files).groupBy("file_name").agg(
+        F.count("loaded").alias("data_lines"),
+        F.count_if(F.col("loaded") == 1).alias("loaded"),
+        F.count_if(F.col("loaded") == 0).alias("rejected"),
     )
 
 
 def source_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the part files that load whole, in file-name order."""
-    rows, _verdicts = source_load.load_booking_files(_lines(spark, tables_dir))
+    """Rows of the part files that load whole, in file-name order.
+
+    Every file's verdict and reason go to ``bronze.booking_files`` of a fresh warehouse.
+    """
+    rows, verdicts = source_load.load_booking_files(_lines(spark, tables_dir))
+    report = spark.createDataFrame([(v.file_name, v.accepted, v.reason) for v in verdicts], "file_name string, accepted boolean, reason string")
+    scratch_warehouse(spark, "source_load").overwrite(report, "bronze", "booking_files")
     return rows

@@ -76,7 +76,7 @@ def warehouse_incremental_replay(spark: SparkSession, tables_dir: str) -> DataFr
     src = RideSources.load(spark, tables_dir)
     wh = scratch_warehouse(spark, "replay")
     rows = []
-    for b in _batches(src):
+    for b in range(1, max([b for b in _batches(src) if b is not None], default=0) + 1):
         pipelines.apply_batch(wh, src.bookings.where(F.col("load_batch") == b), _lookups(src))
         for layer, table in _REPLAY_TABLES:
             rows.append((b, f"{layer}.{table}", wh.row_count(layer, table)))

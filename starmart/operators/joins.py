@@ -1,9 +1,8 @@
-"""Key lookups against dimensions, with size-checked broadcasts.
+"""Key lookups against dimensions.
 
-A dimension is broadcast only after a bounded probe has shown it to be small
-(``limit(max_rows + 1).count()`` reads at most ``max_rows + 1`` rows).  A
-larger dimension is joined with Spark's ordinary shuffle join instead, and
-adaptive execution may still broadcast it at run time if it turns out small.
+No side is forced to be broadcast: Spark does so where a side is small in
+bytes, by its statistics or once adaptive execution has measured it, and
+splits skewed keys of the joins that remain shuffled.
 """
 
 from __future__ import annotations
@@ -13,32 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that lookups broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (bounded probe)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when the size probe passes, ``df`` otherwise."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def small_sides(dims: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
-    """Size probe of several dimensions in one job: name -> fits a broadcast.
-
-    Each dimension contributes at most ``max_rows + 1`` rows to the probe.
-    """
-    probes = None
-    for name, df in dims.items():
-        p = df.limit(max_rows + 1).select(F.lit(name).alias("_dim"))
-        probes = p if probes is None else probes.unionByName(p)
-    counts = {r["_dim"]: r["n"] for r in probes.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in dims}
-
 
 def lookup_left_join(
     fact: DataFrame,
@@ -47,22 +20,15 @@ def lookup_left_join(
     dim_col: str,
     key_col: str,
     out_col: str | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    small: bool | None = None,
 ) -> DataFrame:
     """Add ``dim.key_col`` for the dimension row whose ``dim_col`` equals ``fact_col``.
 
     Matching is exact (case, spaces and Unicode form count).  Unmatched and
     NULL values keep their fact row with a NULL key; a repeated dimension
-    value would multiply fact rows, as any left join does.  ``small`` passes
-    the result of an earlier size probe (see :func:`small_sides`).
+    value would multiply fact rows, as any left join does.
     """
     out_col = out_col or key_col
     d = dim.select(F.col(dim_col).alias("_lookup_value"), F.col(key_col).alias(out_col))
-    if small is None:
-        d = checked_broadcast(d, max_rows)
-    elif small:
-        d = F.broadcast(d)
     return fact.join(d, F.col(fact_col) == F.col("_lookup_value"), "left").drop("_lookup_value")
 
 
@@ -72,7 +38,6 @@ def role_playing_join(
     dim_col: str,
     roles: Mapping[str, str],
     columns: Sequence[str],
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join one dimension once per role.
 
@@ -81,14 +46,12 @@ def role_playing_join(
     Each role is an independent left join, so a miss in one role leaves only
     that role's columns NULL.
     """
-    small = fits_broadcast(dim, max_rows)
     out = fact
     for fact_col, prefix in roles.items():
         d = dim.select(
             F.col(dim_col).alias(f"_{prefix}value"),
             *[F.col(c).alias(f"{prefix}{c}") for c in columns],
         )
-        d = F.broadcast(d) if small else d
         out = out.join(d, F.col(fact_col) == F.col(f"_{prefix}value"), "left").drop(f"_{prefix}value")
     return out
 
@@ -98,8 +61,7 @@ def star_inner_join(
     dim: DataFrame,
     fact_col: str,
     dim_col: str,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Inner join of a fact to a dimension; facts without a match drop out."""
-    d = checked_broadcast(dim.withColumnRenamed(dim_col, "_dim_value"), max_rows)
+    d = dim.withColumnRenamed(dim_col, "_dim_value")
     return fact.join(d, F.col(fact_col) == F.col("_dim_value"), "inner").drop("_dim_value")

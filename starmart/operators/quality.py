@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import strict_date_format_ok, time_format_ok
-from starmart.operators.joins import checked_broadcast
 
 
 def _col(c: Column | str) -> Column:
@@ -59,7 +58,7 @@ def check_accepted_values(df: DataFrame, column: str, accepted: Sequence[str]) -
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` equals no ``parent.field`` (exact text)."""
-    keys = checked_broadcast(parent.select(F.col(field).alias("_parent_value")).distinct())
+    keys = parent.select(F.col(field).alias("_parent_value")).distinct()
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_value"), "left_anti"
     )
@@ -128,7 +127,7 @@ def quality_report(tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFra
             elif kind == "relationships":
                 flag = f"_has_parent_{r['rule_id']}"
                 parent = tables[r["parent_table"]].select(F.col(r["parent_column"]).alias("_pv")).distinct()
-                parent = checked_broadcast(parent.withColumn(flag, F.lit(True)))
+                parent = parent.withColumn(flag, F.lit(True))
                 df = df.join(parent, c == F.col("_pv"), "left").drop("_pv")
                 exprs.append(F.count_if(c.isNotNull() & F.col(flag).isNull()).alias(tag))
             elif kind == "unique":

@@ -93,28 +93,29 @@ def block_scorer(k: int):
             c_ids = cand["entry_id"].to_numpy(np.int64)
             c = np.stack(cand["embedding"].to_numpy()).astype(np.float64)
             keep = min(k, len(c_ids))
-            # Screen with the expanded form, then rescore the short list exactly.
-            screen = min(len(c_ids), 2 * k + 16)
             c2 = (c * c).sum(axis=1)
             for start in range(0, len(q_ids), 256):
                 qs = q[start:start + 256]
-                approx = (qs * qs).sum(axis=1)[:, None] + c2[None, :] - 2.0 * qs @ c.T
-                if screen < len(c_ids):
-                    short = np.argpartition(approx, screen - 1, axis=1)[:, :screen]
-                else:
-                    short = np.broadcast_to(np.arange(len(c_ids)), approx.shape)
-                diff = qs[:, None, :] - c[short]
-                exact = (diff * diff).sum(axis=2)
-                ids = c_ids[short]
-                order = np.lexsort((ids, exact), axis=1)[:, :keep]
-                rows = np.arange(len(qs))[:, None]
+                q2 = (qs * qs).sum(axis=1)
+                approx = q2[:, None] + c2[None, :] - 2.0 * qs @ c.T
+                # The expanded form is fast but rounded: all candidates as near
+                # as the k-th, give or take the rounding, are scored exactly.
+                limit = np.partition(approx, keep - 1, axis=1)[:, keep - 1] + 1e-12 * (q2 + c2.max())
+                row, near = np.nonzero(approx <= limit[:, None])
+                exact = np.empty(len(row))
+                for i in range(0, len(row), 1 << 16):
+                    diff = qs[row[i:i + (1 << 16)]] - c[near[i:i + (1 << 16)]]
+                    exact[i:i + (1 << 16)] = (diff * diff).sum(axis=1)
+                order = np.lexsort((c_ids[near], exact, row))
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                best = order[place < keep]
                 out.append(
                     pd.DataFrame(
                         {
-                            "question_id": np.repeat(q_ids[start:start + 256], keep),
+                            "question_id": q_ids[start:start + 256][row[best]],
                             "kind": kind,
-                            "entry_id": ids[rows, order].ravel(),
-                            "distance": exact[rows, order].ravel(),
+                            "entry_id": c_ids[near[best]],
+                            "distance": exact[best],
                         }
                     )
                 )

@@ -20,7 +20,7 @@ from starmart.functions import (
     time_parts,
 )
 from starmart.operators.incremental import latest_per_key
-from starmart.operators.joins import lookup_left_join, small_sides
+from starmart.operators.joins import lookup_left_join
 from starmart.plans.rides.schema import (
     BRONZE_BOOKING_COLUMNS,
     FACT_COLUMNS,
@@ -163,8 +163,8 @@ def fact_ride_booking(
     The date, time and status keys are hashes of the booking's own values:
     the derived dimensions are built from every booking, so the lookup the
     hash would replace always finds its row.  Location (twice, for pickup
-    and drop), vehicle and payment keys come from size-checked broadcast
-    lookups into the silver lookups and stay NULL when the value has no
+    and drop), vehicle and payment keys come from left joins
+    with the silver lookups and stay NULL when the value has no
     exact match; the fact row is kept either way.
 
     ``columns`` restricts the output (and the lookups performed) to the fact
@@ -183,12 +183,9 @@ def fact_ride_booking(
         *[c for c in FACT_COLUMNS[8:]],
         *carry,
     )
-    if wanted:
-        used = {FACT_LOOKUPS[k][1] for k in wanted}
-        small = small_sides({name: lookups[name] for name in sorted(used)})
-        for key in wanted:
-            fact_col, name, dim_col, dim_key = FACT_LOOKUPS[key]
-            f = lookup_left_join(f, lookups[name], fact_col, dim_col, dim_key, key, small=small[name])
+    for key in wanted:
+        fact_col, name, dim_col, dim_key = FACT_LOOKUPS[key]
+        f = lookup_left_join(f, lookups[name], fact_col, dim_col, dim_key, key)
     return f.select(*columns, *carry)
 
 

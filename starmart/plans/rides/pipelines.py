@@ -32,14 +32,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import clean_id
 from starmart.operators.incremental import (
     above_mark,
     high_watermark,
     not_in_anti_join,
     ntz,
 )
+from starmart.operators.quality import constraint_violations
 from starmart.plans.rides import models
-from starmart.plans.rides.schema import LOOKUP_SCHEMAS, LOOKUPS
+from starmart.plans.rides.schema import LENGTH_LIMITS, LOOKUP_SCHEMAS, LOOKUPS, REQUIRED_COLUMNS
 from starmart.plans.rides.star import RideSources
 from starmart.plans.warehouse import Warehouse
 
@@ -68,6 +70,13 @@ def run_together(tasks: list[Callable[[], object]]) -> list[object]:
 def with_partition(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Add the booking-month partition column derived from a date column."""
     return df.withColumn(PARTITION, F.trunc(F.col(date_col), "month"))
+
+
+def by_partition(df: DataFrame, column: str = PARTITION) -> DataFrame:
+    """Rows brought together by partition before a write: few files for a small one, several tasks for a large one."""
+    return df.hint("rebalance", column)
+
+
 SILVER_TABLES = ["ride_bookings", "date", "time", "status", "locations", "payments", "vehicles"]
 GOLD_TABLES = ["dim_date", "dim_time", "dim_status", "dim_location", "dim_payment", "dim_vehicle", "fact_ride_booking"]
 
@@ -79,12 +88,12 @@ def _lookup_frames(src: RideSources) -> dict[str, DataFrame]:
 def time_partitioned_write(wh: Warehouse, df: DataFrame, layer: str, table: str, date_col: str = "date") -> int:
     """Lay a booking table out by date, one directory per day.
 
-    Rows are clustered by date before the write so that each day's
-    partition gets few files, and sorted by timestamp inside them.  Reads
+    Rows are brought together by date before the write so that each day's
+    partition gets few files, a very large day several, and sorted by timestamp inside them.  Reads
     with a date bound (see :func:`newer_than_mark`) skip earlier days
     without listing their files.
     """
-    laid_out = df.repartition(date_col).sortWithinPartitions(date_col, "event_timestamp")
+    laid_out = by_partition(df, date_col).sortWithinPartitions(date_col, "event_timestamp")
     return wh.overwrite(laid_out, layer, table, partition_by=[date_col])
 
 
@@ -117,6 +126,8 @@ def bronze_incremental_load(wh: Warehouse, extract: DataFrame, lookups: dict[str
     delta = models.bronze_bookings(above_mark(extract, "event_timestamp", mark)).sortWithinPartitions("event_timestamp")
     if target is None:
         appended = wh.overwrite(delta, "bronze", "ride_bookings")
+    elif delta.isEmpty():
+        appended = 0
     else:
         appended = wh.append(delta, "bronze", "ride_bookings")
     counts = {"bronze.ride_bookings": appended}
@@ -126,6 +137,29 @@ def bronze_incremental_load(wh: Warehouse, extract: DataFrame, lookups: dict[str
     return counts
 
 
+class ConstraintViolation(ValueError):
+    """A load breaks a key, NOT NULL or length rule of the booking source."""
+
+
+def append_valid_loads(wh: Warehouse, loads: DataFrame, layer: str, table: str, strict: bool = False) -> DataFrame:
+    """Append the loads (by ``load_batch``) that keep all constraints; returns the violations of the others.
+
+    A load is taken whole or not at all.  With ``strict``, any violation
+    raises :class:`ConstraintViolation` and the target stays unchanged.
+    """
+    found = constraint_violations(loads, "load_batch", clean_id("booking_id"), REQUIRED_COLUMNS, LENGTH_LIMITS)
+    wh.overwrite(found, layer, f"{table}_violations")
+    violations = wh.read(layer, f"{table}_violations")
+    if strict and (first := violations.orderBy("load_batch", "constraint_type", "column_name").head(5)):
+        named = ", ".join(f"{v.constraint_type} {v.column_name} ({v.violations} in load {v.load_batch})" for v in first)
+        raise ConstraintViolation(f"{layer}.{table} is unchanged: {named}")
+    bad = violations.select(F.col("load_batch").alias("bad_load")).distinct()
+    valid = loads.join(bad, F.col("load_batch").eqNullSafe(F.col("bad_load")), "left_anti")
+    if not valid.isEmpty():
+        wh.append(valid, layer, table)
+    return violations
+
+
 # -------------------------------------------------------------------- silver
 def publish_silver_lookups(wh: Warehouse) -> None:
     """(Re)create the three silver lookup views over their bronze tables."""
@@ -137,9 +171,9 @@ def publish_silver_lookups(wh: Warehouse) -> None:
 def refresh_silver(wh: Warehouse, full_refresh: bool = False) -> None:
     """Bring the seven silver models up to date from bronze."""
     bronze = wh.read("bronze", "ride_bookings")
-    existing = None if full_refresh else wh.read_if_exists("silver", "ride_bookings")
+    existing = None if full_refresh else wh.read_filled("silver", "ride_bookings")
     if existing is None:
-        wh.overwrite(with_partition(models.silver_ride_bookings(bronze)), "silver", "ride_bookings", [PARTITION])
+        wh.overwrite(by_partition(with_partition(models.silver_ride_bookings(bronze))), "silver", "ride_bookings", [PARTITION])
     else:
         mark = high_watermark(existing, "event_timestamp")
         delta = with_partition(models.silver_ride_bookings(newer_than_mark(bronze, mark)))
@@ -194,9 +228,9 @@ def refresh_gold(wh: Warehouse, full_refresh: bool = False) -> None:
 
     silver = wh.read("silver", "ride_bookings")
     lookups = [wh.read("silver", n) for n in ("locations", "payments", "vehicles")]
-    existing = None if full_refresh else wh.read_if_exists("gold", "fact_ride_booking")
+    existing = None if full_refresh else wh.read_filled("gold", "fact_ride_booking")
     if existing is None:
-        wh.overwrite(fact_model(silver, lookups), "gold", "fact_ride_booking", [PARTITION])
+        wh.overwrite(by_partition(fact_model(silver, lookups)), "gold", "fact_ride_booking", [PARTITION])
     else:
         mark = high_watermark(existing, "event_timestamp")
         delta = fact_model(above_mark(silver, "event_timestamp", mark), lookups)

@@ -3,9 +3,9 @@
 Each report joins the fact to one dimension on its surrogate key (a fact
 without a match drops out), aggregates with partial (map-side) aggregation
 and, where the answer is a listing, orders it with every tie broken.
-Dimensions are broadcast after a size check, so a hot key in the fact - a
-city with a large share of the bookings, say - never concentrates in one
-shuffle partition.
+Spark broadcasts dimensions that are small in bytes, so a hot key in the
+fact - a city with a large share of the bookings, say - does not concentrate
+in one shuffle partition.
 """
 
 from __future__ import annotations

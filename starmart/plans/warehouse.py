@@ -13,11 +13,14 @@ Writes are Spark jobs with task-level commit, so a lost executor only
 re-runs its tasks.  A table cannot be overwritten by a query that reads it,
 so upserts first write the merged rows to a staging table in the same layer
 (a materialised cut of the lineage on shared storage), then replace the
-target from it and drop the staging table.
+target from it and drop the staging table.  A property of the staging table
+says how to finish; if a run stops part way, :meth:`Warehouse.create_layers`
+of the next one repeats the replacement before anything reads the target.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from starmart.operators.incremental import merge_upsert, new_keys
 
 LAYERS = ("bronze", "silver", "gold")
+_PENDING = "starmart.pending"
 
 
 def _quote(name: str) -> str:
@@ -65,12 +69,14 @@ class Warehouse:
 
     # ---------------------------------------------------------------- layers
     def create_layers(self, layers: Iterable[str] | None = None) -> None:
-        """Create the layer databases that do not exist yet."""
+        """Create the layer databases that do not exist yet and finish writes that a stopped run left."""
         for layer in layers or self.layers:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {_quote(self.database(layer))} "
                 f"LOCATION '{self.location}/{layer}.db'"
             )
+            for row in self.spark.sql(f"SHOW TABLES IN {_quote(self.database(layer))} LIKE '_staging_*'").collect():
+                self._finish(layer, row["tableName"].removeprefix("_staging_"))
 
     def tables(self, layer: str) -> list[tuple[str, bool]]:
         """``(name, is_view)`` of every table and view in a layer."""
@@ -111,6 +117,11 @@ class Warehouse:
     def read_if_exists(self, layer: str, table: str) -> DataFrame | None:
         return self.read(layer, table) if self.exists(layer, table) else None
 
+    def read_filled(self, layer: str, table: str) -> DataFrame | None:
+        """The table, or None if it is missing or has no rows (as after a reset)."""
+        df = self.read_if_exists(layer, table)
+        return None if df is None or df.isEmpty() else df
+
     def _write(self, df: DataFrame, layer: str, table: str, mode: str, partition_by: Sequence[str] | None = None) -> int:
         obs = Observation(f"rows_{layer}_{table}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode(mode)
@@ -145,13 +156,13 @@ class Warehouse:
         """Refill a table keeping its definition; an empty input writes nothing.
 
         The input is aligned to the target's column order.  A missing target
-        is created from the input instead.  Returns rows written (0 when
-        skipped).
+        is created from the input instead, empty or not.  Returns rows written
+        (0 when skipped).
         """
-        if df.isEmpty():
-            return 0
         if not self.exists(layer, table):
             return self._write(df, layer, table, "overwrite")
+        if df.isEmpty():
+            return 0
         target_cols = self.read(layer, table).columns
         obs = Observation(f"reload_{layer}_{table}")
         df.select(*target_cols).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(
@@ -166,12 +177,49 @@ class Warehouse:
         The frame is first written to a staging table, which cuts its
         lineage; the target is then replaced from the staging copy.
         """
-        staging = f"_staging_{table}"
-        self._write(df, layer, staging, "overwrite")
-        rows = self._write(self.read(layer, staging), layer, table, "overwrite")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, staging)}")
+        rows = self._write(df, layer, f"_staging_{table}", "overwrite")
+        self._staged(layer, table, None, [])
         return rows
 
+    def _staged(self, layer: str, table: str, partition_by: str | None, emptied: list) -> None:
+        """Note how the complete staging table replaces its target, do so, and drop it."""
+        staging = self.qualified(layer, f"_staging_{table}")
+        pending = json.dumps([partition_by, [None if v is None else str(v) for v in emptied]]).replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{_PENDING}' = '{pending}')")
+        self._finish(layer, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+
+    def _finish(self, layer: str, table: str) -> None:
+        """Replace the target, or its partitions, from a complete staging table; repeating it changes nothing."""
+        staging = f"_staging_{table}"
+        properties = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, staging)}").collect()}
+        if _PENDING not in properties:
+            return
+        partition_by, emptied = json.loads(properties[_PENDING])
+        rows = self.read(layer, staging)
+        if partition_by is None:
+            self._write(rows, layer, table, "overwrite")
+        else:
+            self._overwrite_partitions(rows, layer, table)
+            self._drop_partitions(layer, table, partition_by, emptied)
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, staging)} UNSET TBLPROPERTIES IF EXISTS ('{_PENDING}')")
+        self._written(layer, table)
+
+    def _overwrite_partitions(self, rows: DataFrame, layer: str, table: str) -> None:
+        """Overwrite only the partitions that ``rows`` fill."""
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            rows.select(*self.read(layer, table).columns).write.insertInto(f"{self.database(layer)}.{table}", overwrite=True)
+        finally:
+            self.spark.conf.set(setting, before)
+
+    def _drop_partitions(self, layer: str, table: str, partition_by: str, values: list) -> None:
+        for v in values:
+            spec = "NULL" if v is None else f"'{v}'"
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} DROP IF EXISTS PARTITION ({partition_by} = {spec})")
+
     def upsert(
         self,
         delta: DataFrame,
@@ -216,7 +264,7 @@ class Warehouse:
         staging = f"_staging_{table}"
         # The partitions the staged rows fill are observed during the write.
         obs = Observation(f"parts_{layer}_{table}")
-        observed = merged.observe(
+        observed = merged.hint("rebalance", partition_by).observe(
             obs,
             F.collect_set(partition_by).alias("parts"),
             F.max(F.col(partition_by).isNull().cast("int")).alias("has_null"),
@@ -229,25 +277,7 @@ class Warehouse:
         rewritten = set(metrics["parts"] or [])
         if metrics["has_null"]:
             rewritten.add(None)
-        cols = self.read(layer, table).columns
-        # Overwrite only the partitions present in the staged rows.
-        setting = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, "dynamic")
-        try:
-            self.read(layer, staging).select(*cols).write.insertInto(
-                f"{self.database(layer)}.{table}", overwrite=True
-            )
-        finally:
-            self.spark.conf.set(setting, before)
-        for v in touched:
-            if v not in rewritten:
-                spec = "NULL" if v is None else f"'{v}'"
-                self.spark.sql(
-                    f"ALTER TABLE {self.qualified(layer, table)} DROP IF EXISTS PARTITION ({partition_by} = {spec})"
-                )
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, staging)}")
-        self._written(layer, table)
+        self._staged(layer, table, partition_by, [v for v in touched if v not in rewritten])
 
     def append_new_keys(self, source: DataFrame, layer: str, table: str, keys: Sequence[str], anti_join=None) -> int:
         """Append the source rows whose key the table lacks; returns rows added.

@@ -43,6 +43,7 @@ def read_lookup_csv(spark: SparkSession, path: str | list[str], schema: T.Struct
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # else lines are not checked beyond the columns in use
         .csv(path)
     )
 
@@ -56,6 +57,8 @@ def write_lookup_csv(df: DataFrame, path: str, header: list[str]) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

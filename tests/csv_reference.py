@@ -16,35 +16,15 @@ LIMITS = {3: 20, 4: 25, 5: 20, 6: 50, 7: 30, 8: 30, 12: 50, 14: 50, 16: 50, 21:
 
 
 def split(text: str) -> list[str]:
-    """Fields of one line: commas outside quotes separate, "" inside quotes is "."""
-    out, i, n = [], 0, len(text)
-    while True:
-        if i < n and text[i] == '"':
-            j, buf, closed = i + 1, [], False
-            while j < n:
-                if text[j] == '"':
-                    if j + 1 < n and text[j + 1] == '"':
-                        buf.append('"')
-                        j += 2
-                        continue
-                    closed = True
-                    j += 1
-                    break
-                buf.append(text[j])
-                j += 1
-            if closed:
-                out.append("".join(buf))
-                k = text.find(",", j)
-                if k == -1:
-                    return out
-                i = k + 1
-                continue
-        k = text.find(",", i)
-        if k == -1:
-            out.append(text[i:])
-            return out
-        out.append(text[i:k])
-        i = k + 1
+    """Fields of one line: commas outside quotes separate; a field that is one quoted text loses its quotes."""
+    fields, start, quoted = [], 0, False
+    for i, c in enumerate(text + ","):
+        if c == '"':
+            quoted = not quoted
+        elif c == "," and (not quoted or i == len(text)):
+            fields.append(text[start:i])
+            start = i + 1
+    return [f[1:-1].replace('""', '"') if len(f) > 1 and f[0] == f[-1] == '"' and '"' not in f[1:-1].replace('""', "") else f for f in fields]
 
 
 def real_date(s: str):
