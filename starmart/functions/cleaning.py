@@ -16,6 +16,8 @@ NULL_SPELLINGS = ("", "NULL", "\\N")
 
 # One or two digits for each of hours, minutes and seconds.
 _LOOSE_TIME = r"\A([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+# The clock part at the end of a timestamp or interval written as text.
+_CLOCK = r"([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?(?:'.*)?\z"
 # Zero-padded 00:00:00 to 23:59:59 and nothing else.
 _STRICT_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Four-digit year, one- or two-digit month and day.
@@ -52,13 +54,19 @@ def normalize_time(c: Column | str) -> Column:
     Accepts one or two digits per field with hour 0-23 and minute and second
     0-59; any other text, or NULL, gives NULL.  The result is plain text, so
     it never passes through the session time zone.
+
+    Databases deliver TIME columns as timestamps or intervals; of these the
+    clock part counts, without the date or whole days.
     """
-    c = _col(c)
+    stored = _col(c)
+    c = stored.cast("string")
     h = F.regexp_extract(c, _LOOSE_TIME, 1).cast("int")
     m = F.regexp_extract(c, _LOOSE_TIME, 2).cast("int")
     s = F.regexp_extract(c, _LOOSE_TIME, 3).cast("int")
     valid = c.rlike(_LOOSE_TIME) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(valid, F.format_string("%02d:%02d:%02d", h, m, s))
+    from_text = F.when(valid, F.format_string("%02d:%02d:%02d", h, m, s))
+    # The type is known when the query is planned, so only one branch remains.
+    return F.when(F.typeof(stored).startswith("string"), from_text).otherwise(F.nullif(F.regexp_extract(c, _CLOCK, 1), F.lit("")))
 
 
 def time_format_ok(c: Column | str) -> Column:

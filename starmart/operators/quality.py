@@ -99,7 +99,7 @@ def quality_report(tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFra
     ``rules`` has ``rule_id, table_name, column_name, check_type, accepted,
     parent_table, parent_column, max_length``; ``check_type`` is one of
     ``not_null``, ``unique``, ``accepted_values``, ``relationships``,
-    ``time_format``, ``max_length``.  Values are checked as stored.
+    ``time_format``, ``date_format``, ``max_length``.  Values are checked as stored.
     """
     spark = rules.sparkSession
     declared = _rule_dicts(rules)
@@ -121,6 +121,8 @@ def quality_report(tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFra
                 exprs.append(F.count_if(F.length(c) > F.lit(int(r["max_length"]))).alias(tag))
             elif kind == "time_format":
                 exprs.append(F.count_if(c.isNotNull() & ~time_format_ok(c)).alias(tag))
+            elif kind == "date_format":
+                exprs.append(F.count_if(c.isNotNull() & ~strict_date_format_ok(c.cast("string"))).alias(tag))
             elif kind == "accepted_values":
                 bad = F.when(c.isNotNull() & ~c.isin(*(r["accepted"] or [])), c)
                 exprs.append(F.count_distinct(bad).alias(tag))

@@ -8,6 +8,8 @@ I/O (which table is read or written, and how) lives in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,28 +52,29 @@ def bronze_bookings(source: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 # ------------------------------------------------------------------ silver
-def version_order(batch_col: str | None = None) -> list[Column]:
+def version_order(batch_col: str | None = None, ties: Sequence[str] = ()) -> list[Column]:
     """Order in which booking versions compete: latest first.
 
     Latest ``event_timestamp`` (NULL lowest), then the highest arrival batch
     when known.  Rows still tied are copies in practice, and any one of them
     is kept whole; not ordering by the other columns lets Spark read only
-    the columns a query needs.
+    the columns a query needs.  ``ties`` names columns whose greatest values
+    win among them, so that repeated runs keep the same row.
     """
     order = [F.col("event_timestamp").desc_nulls_last()]
     if batch_col:
         order.append(F.col(batch_col).desc_nulls_last())
-    return order
+    return order + [F.col(c).desc_nulls_last() for c in ties]
 
 
-def current_bookings(bronze: DataFrame, batch_col: str | None = None) -> DataFrame:
+def current_bookings(bronze: DataFrame, batch_col: str | None = None, ties: Sequence[str] = ()) -> DataFrame:
     """One row per clean booking id: its current version (bronze columns)."""
-    return latest_per_key(bronze, ["booking_id"], version_order(batch_col)).select(*BRONZE_BOOKING_COLUMNS)
+    return latest_per_key(bronze, ["booking_id"], version_order(batch_col, ties)).select(*BRONZE_BOOKING_COLUMNS)
 
 
-def silver_ride_bookings(bronze: DataFrame, batch_col: str | None = None) -> DataFrame:
+def silver_ride_bookings(bronze: DataFrame, batch_col: str | None = None, ties: Sequence[str] = ()) -> DataFrame:
     """Silver bookings: current versions, silver column names and ``booking_key``."""
-    current = current_bookings(bronze, batch_col)
+    current = current_bookings(bronze, batch_col, ties)
     return current.select(
         *[F.col(c).alias(SILVER_RENAMES.get(c, c)) for c in BRONZE_BOOKING_COLUMNS],
         surrogate_key("booking_id").alias("booking_key"),
@@ -167,8 +170,8 @@ def fact_ride_booking(
     with the silver lookups and stay NULL when the value has no
     exact match; the fact row is kept either way.
 
-    ``columns`` restricts the output (and the lookups performed) to the fact
-    columns a reader needs; by default all 19 are built.  ``carry`` names
+    ``columns`` chooses the output (and with it the lookups performed): keys
+    and silver columns; by default the 19 fact columns are built.  ``carry`` names
     silver columns passed through unchanged (such as a partition column).
     """
     columns = columns or FACT_COLUMNS
@@ -180,7 +183,7 @@ def fact_ride_booking(
         surrogate_key("time").alias("time_key"),
         surrogate_key("booking_status").alias("status_key"),
         *sorted({FACT_LOOKUPS[k][0] for k in wanted}),
-        *[c for c in FACT_COLUMNS[8:]],
+        *[c for c in columns if c not in FACT_COLUMNS[:8]],
         *carry,
     )
     for key in wanted:

@@ -26,8 +26,10 @@ with it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +38,13 @@ from starmart.functions import clean_id
 from starmart.operators.incremental import (
     above_mark,
     high_watermark,
+    new_keys,
     not_in_anti_join,
     ntz,
 )
 from starmart.operators.quality import constraint_violations
 from starmart.plans.rides import models
-from starmart.plans.rides.schema import LENGTH_LIMITS, LOOKUP_SCHEMAS, LOOKUPS, REQUIRED_COLUMNS
+from starmart.plans.rides.schema import BRONZE_BOOKING_COLUMNS, LENGTH_LIMITS, LOOKUP_SCHEMAS, LOOKUPS, REQUIRED_COLUMNS
 from starmart.plans.rides.star import RideSources
 from starmart.plans.warehouse import Warehouse
 
@@ -49,8 +52,13 @@ BRONZE_TABLES = ["ride_bookings", "locations", "payments", "vehicles"]
 
 # Silver bookings and the fact are laid out by booking month, so an upsert
 # rewrites only the months a batch touches.  Month keeps the partition count
-# small; a much larger warehouse would use the day itself.
+# small; a much larger warehouse passes BY_DAY instead.
 PARTITION = "booking_month"
+BY_DAY = "booking_date"
+
+# Bronze keeps the arrival batch where the source has one: it decides between
+# versions of a booking with the same timestamp.
+ARRIVAL = "load_batch"
 
 
 def run_together(tasks: list[Callable[[], object]]) -> list[object]:
@@ -67,9 +75,9 @@ def run_together(tasks: list[Callable[[], object]]) -> list[object]:
         return [f.result() for f in futures]
 
 
-def with_partition(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Add the booking-month partition column derived from a date column."""
-    return df.withColumn(PARTITION, F.trunc(F.col(date_col), "month"))
+def with_partition(df: DataFrame, partition: str = PARTITION) -> DataFrame:
+    """Add the partition column, the booking's month or day."""
+    return df.withColumn(partition, F.trunc("date", "month") if partition == PARTITION else F.col("date"))
 
 
 def by_partition(df: DataFrame, column: str = PARTITION) -> DataFrame:
@@ -103,13 +111,15 @@ def newer_than_mark(df: DataFrame, mark: str) -> DataFrame:
 
 
 # -------------------------------------------------------------------- bronze
+def bronze_rows(source: DataFrame) -> DataFrame:
+    """Cleaned bookings, sorted by timestamp within each file to be written."""
+    keep = (ARRIVAL,) if ARRIVAL in source.columns else ()
+    return models.bronze_bookings(source, keep).sortWithinPartitions("event_timestamp")
+
+
 def bronze_full_load(wh: Warehouse, src: RideSources) -> dict[str, int]:
     """Replace bronze with cleaned copies of the four sources; rows written per table."""
-    counts = {
-        "bronze.ride_bookings": wh.overwrite(
-            models.bronze_bookings(src.bookings).sortWithinPartitions("event_timestamp"), "bronze", "ride_bookings"
-        )
-    }
+    counts = {"bronze.ride_bookings": wh.overwrite(bronze_rows(src.bookings), "bronze", "ride_bookings")}
     for name, df in _lookup_frames(src).items():
         counts[f"bronze.{name}"] = wh.overwrite(df, "bronze", name)
     return counts
@@ -123,7 +133,7 @@ def bronze_incremental_load(wh: Warehouse, extract: DataFrame, lookups: dict[str
     """
     target = wh.read_if_exists("bronze", "ride_bookings")
     mark = high_watermark(target, "event_timestamp")
-    delta = models.bronze_bookings(above_mark(extract, "event_timestamp", mark)).sortWithinPartitions("event_timestamp")
+    delta = bronze_rows(above_mark(extract, "event_timestamp", mark))
     if target is None:
         appended = wh.overwrite(delta, "bronze", "ride_bookings")
     elif delta.isEmpty():
@@ -160,6 +170,38 @@ def append_valid_loads(wh: Warehouse, loads: DataFrame, layer: str, table: str,
     return violations
 
 
+def guarded_load(wh: Warehouse, arrivals: DataFrame, layer: str, table: str) -> DataFrame:
+    """Load the arriving bookings that keep all constraints into a table keyed by clean id; returns every row's ``outcome``.
+
+    Unlike :func:`append_valid_loads` this refuses single rows.  A row with a
+    NULL or an overlong text is refused for that; of the others, the first to
+    arrive under an id that the table lacks is loaded, and the rest are
+    refused as ``primary_key``.  Refused rows go to ``<table>_quarantine``
+    with their outcome.
+    """
+    null = reduce(or_, [F.col(c).isNull() for c in REQUIRED_COLUMNS])
+    long = reduce(or_, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in LENGTH_LIMITS.items()])
+    judged = arrivals.withColumns(
+        {
+            "clean_id": clean_id("booking_id"),
+            "row_no": F.monotonically_increasing_id(),
+            "refused": F.when(null, "not_null").when(long, "max_length"),
+        }
+    )
+    # Stored, so that every reader sees the same row numbers.
+    wh.overwrite(judged, layer, f"{table}_arrivals")
+    judged = wh.read(layer, f"{table}_arrivals")
+    first = judged.where("refused is null").groupBy("clean_id").agg(F.min(F.struct(ARRIVAL, "row_no"))["row_no"].alias("row_no"))
+    first = new_keys(first, wh.read_if_exists(layer, table), ["clean_id"])
+    chosen = first.select("row_no", F.lit("loaded").alias("chosen"))
+    outcome = F.coalesce("refused", "chosen", F.lit("primary_key")).alias("outcome")
+    wh.overwrite(judged.join(chosen, "row_no", "left").select(*arrivals.columns, "clean_id", outcome), layer, f"{table}_outcomes")
+    outcomes = wh.read(layer, f"{table}_outcomes")
+    wh.append(outcomes.where("outcome != 'loaded'"), layer, f"{table}_quarantine")
+    wh.append(outcomes.where("outcome = 'loaded'").drop("outcome"), layer, table)
+    return outcomes
+
+
 # -------------------------------------------------------------------- silver
 def publish_silver_lookups(wh: Warehouse) -> None:
     """(Re)create the three silver lookup views over their bronze tables."""
@@ -168,16 +210,30 @@ def publish_silver_lookups(wh: Warehouse) -> None:
         wh.create_view("silver", name, models.silver_lookup_sql(wh.qualified("bronze", name), cols, natural_key, key_col))
 
 
-def refresh_silver(wh: Warehouse, full_refresh: bool = False) -> None:
-    """Bring the seven silver models up to date from bronze."""
+def silver_rows(bronze: DataFrame, partition: str = PARTITION, ties: Sequence[str] = BRONZE_BOOKING_COLUMNS) -> DataFrame:
+    """Current bookings with their partition; among tied versions the greatest values of ``ties`` win."""
+    batch = ARRIVAL if ARRIVAL in bronze.columns else None
+    return with_partition(models.silver_ride_bookings(bronze, batch, ties), partition)
+
+
+def refresh_silver_bookings(
+    wh: Warehouse, full_refresh: bool = False, partition: str = PARTITION, ties: Sequence[str] = BRONZE_BOOKING_COLUMNS
+) -> list:
+    """Bring silver bookings up to date from bronze; returns the partitions an incremental run rewrote."""
     bronze = wh.read("bronze", "ride_bookings")
     existing = None if full_refresh else wh.read_filled("silver", "ride_bookings")
     if existing is None:
-        wh.overwrite(by_partition(with_partition(models.silver_ride_bookings(bronze))), "silver", "ride_bookings", [PARTITION])
-    else:
-        mark = high_watermark(existing, "event_timestamp")
-        delta = with_partition(models.silver_ride_bookings(newer_than_mark(bronze, mark)))
-        wh.upsert(delta, "silver", "ride_bookings", ["booking_id"], partition_by=PARTITION)
+        wh.overwrite(by_partition(silver_rows(bronze, partition, ties), partition), "silver", "ride_bookings", [partition])
+        return [r[0] for r in wh.read("silver", "ride_bookings").select(partition).distinct().collect()]
+    mark = high_watermark(existing, "event_timestamp")
+    delta = silver_rows(newer_than_mark(bronze, mark), partition, ties)
+    return wh.upsert(delta, "silver", "ride_bookings", ["booking_id"], partition_by=partition)
+
+
+def refresh_silver(wh: Warehouse, full_refresh: bool = False) -> None:
+    """Bring the seven silver models up to date from bronze."""
+    bronze = wh.read("bronze", "ride_bookings")
+    refresh_silver_bookings(wh, full_refresh)
 
     # Derived tables scan one column of all of bronze and keep unseen values.
     derived = {
@@ -206,6 +262,7 @@ def refresh_gold(wh: Warehouse, full_refresh: bool = False) -> None:
         if full_refresh or not wh.exists("gold", name):
             wh.overwrite(df, "gold", name)
         else:
+            wh.sync_schema("gold", name, df.schema)
             wh.append_new_keys(df, "gold", name, keys)
 
     def refresh_status() -> None:
@@ -214,6 +271,7 @@ def refresh_gold(wh: Warehouse, full_refresh: bool = False) -> None:
         if current is None:
             wh.overwrite(statuses, "gold", "dim_status")
         else:
+            wh.sync_schema("gold", "dim_status", statuses.schema)
             wh.append_new_keys(statuses, "gold", "dim_status", ["status_key"], anti_join=not_in_anti_join)
 
     def rebuild_lookup(name: str, key_col: str, dim: str) -> None:
@@ -226,20 +284,39 @@ def refresh_gold(wh: Warehouse, full_refresh: bool = False) -> None:
         + [lambda n=n, kc=kc, dm=dm: rebuild_lookup(n, kc, dm) for n, (_s, _nk, kc, dm) in LOOKUPS.items()]
     )
 
-    silver = wh.read("silver", "ride_bookings")
-    lookups = [wh.read("silver", n) for n in ("locations", "payments", "vehicles")]
-    existing = None if full_refresh else wh.read_filled("gold", "fact_ride_booking")
-    if existing is None:
-        wh.overwrite(by_partition(fact_model(silver, lookups)), "gold", "fact_ride_booking", [PARTITION])
-    else:
-        mark = high_watermark(existing, "event_timestamp")
-        delta = fact_model(above_mark(silver, "event_timestamp", mark), lookups)
-        wh.upsert(delta, "gold", "fact_ride_booking", ["booking_key"], partition_by=PARTITION)
+    refresh_fact(wh, full_refresh)
+
+
+def fact_model(silver: DataFrame, lookups: list[DataFrame], partition: str = PARTITION) -> DataFrame:
+    """The fact of silver bookings, carrying its partition."""
+    return models.fact_ride_booking(silver, *lookups, carry=(partition,))
+
+
+def silver_lookups(wh: Warehouse) -> list[DataFrame]:
+    """The lookups that the fact takes its keys from."""
+    return [wh.read("silver", n) for n in ("locations", "payments", "vehicles")]
+
 
+def refresh_fact(
+    wh: Warehouse,
+    full_refresh: bool = False,
+    partition: str = PARTITION,
+    model: Callable[[DataFrame, list[DataFrame], str], DataFrame] = fact_model,
+) -> list:
+    """Bring the fact up to date from silver; returns the partitions an incremental run rewrote.
 
-def fact_model(silver: DataFrame, lookups: list[DataFrame]) -> DataFrame:
-    """The fact of silver bookings, carrying the booking-month partition."""
-    return models.fact_ride_booking(silver, *lookups, carry=(PARTITION,))
+    If ``model`` has other columns than the stored fact, the fact follows it
+    first, without backfill.
+    """
+    silver, lookups = wh.read("silver", "ride_bookings"), silver_lookups(wh)
+    existing = None if full_refresh else wh.read_filled("gold", "fact_ride_booking")
+    if existing is None:
+        wh.overwrite(by_partition(model(silver, lookups, partition), partition), "gold", "fact_ride_booking", [partition])
+        return [r[0] for r in wh.read("gold", "fact_ride_booking").select(partition).distinct().collect()]
+    mark = high_watermark(existing, "event_timestamp")
+    delta = model(above_mark(silver, "event_timestamp", mark), lookups, partition)
+    wh.sync_schema("gold", "fact_ride_booking", delta.schema)
+    return wh.upsert(delta, "gold", "fact_ride_booking", ["booking_key"], partition_by=partition)
 
 
 def medallion_refresh(wh: Warehouse, full_refresh: bool = False) -> dict[str, int]:
@@ -276,3 +353,41 @@ def apply_batch(wh: Warehouse, extract: DataFrame, lookups: dict[str, DataFrame]
         return
     refresh_silver(wh)
     refresh_gold(wh)
+
+
+# -------------------------------------------------------------------- repair
+def backfill_late_bookings(wh: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Bring in bookings that the marks dropped; returns one row for each booking that changed.
+
+    A booking is added if silver lacks it and replaced if ``delivered`` holds a
+    later version.  Only these are written, together with dates, times and
+    statuses not seen before; a second run finds nothing.
+    """
+    bronze = bronze_rows(delivered.where(F.col("booking_id").isNotNull()))
+    latest = silver_rows(bronze)
+    held = wh.read("silver", "ride_bookings").select("booking_id", F.col("event_timestamp").alias("held_timestamp"), F.lit(True).alias("held"))
+    late = latest.join(held, "booking_id", "left").where(
+        F.col("held").isNull()
+        | (F.col("event_timestamp") > F.col("held_timestamp"))
+        | (F.col("event_timestamp").isNotNull() & F.col("held_timestamp").isNull())
+    )
+    # Stored before silver changes, since it is defined by what silver lacks.
+    wh.overwrite(late, "silver", "late_bookings")
+    late = wh.read("silver", "late_bookings")
+    rows = late.drop("held", "held_timestamp")
+    wh.upsert(rows, "silver", "ride_bookings", ["booking_id"], partition_by=PARTITION)
+    wh.upsert(fact_model(rows, silver_lookups(wh)), "gold", "fact_ride_booking", ["booking_key"], partition_by=PARTITION)
+    late_bronze = rows.select("date", "time", "booking_status")
+    for name, seen, key, dim in (
+        ("date", models.silver_date(late_bronze), "date_key", models.dim_date),
+        ("time", models.silver_time(late_bronze), "time_key", models.dim_time),
+        ("status", models.silver_status(late_bronze), "status_key", models.dim_status),
+    ):
+        wh.append_new_keys(seen, "silver", name, [key])
+        wh.append_new_keys(dim(seen), "gold", f"dim_{name}", [key])
+    return late.select(
+        "booking_key",
+        F.when(F.col("held"), "replaced").otherwise("added").alias("change"),
+        F.col("held_timestamp").alias("old_event_timestamp"),
+        F.col("event_timestamp").alias("new_event_timestamp"),
+    )

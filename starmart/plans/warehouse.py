@@ -23,10 +23,11 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starmart.operators.incremental import merge_upsert, new_keys
+from starmart.operators.incremental import merge_upsert, new_keys, schema_sync
 
 LAYERS = ("bronze", "silver", "gold")
 _PENDING = "starmart.pending"
@@ -36,6 +37,12 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def one_of(column: str, values: Sequence) -> Column:
+    """Whether a column has one of the values, among which None stands for NULL."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
 class Warehouse:
     """Catalog databases for the layers of one warehouse."""
 
@@ -175,12 +182,33 @@ class Warehouse:
         """Overwrite a table with a frame that may read the table itself.
 
         The frame is first written to a staging table, which cuts its
-        lineage; the target is then replaced from the staging copy.
+        lineage; the target is then replaced from the staging copy and keeps
+        its partitioning.
         """
-        rows = self._write(df, layer, f"_staging_{table}", "overwrite")
+        rows = self._write(df, layer, f"_staging_{table}", "overwrite", self.partitioning(layer, table))
         self._staged(layer, table, None, [])
         return rows
 
+    def partitioning(self, layer: str, table: str) -> list[str]:
+        """The columns a table is partitioned by; none for a missing table."""
+        if not self.exists(layer, table):
+            return []
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database(layer)}.{table}") if c.isPartition]
+
+    def sync_schema(self, layer: str, table: str, model: T.StructType) -> None:
+        """Give an existing table the columns of its model, without backfill.
+
+        New columns alone change only the table's definition and read as NULL
+        in older rows.  Dropped and retyped columns take a rewrite.
+        """
+        current = {f.name: f.dataType for f in self.read(layer, table).schema}
+        wanted = {f.name: f.dataType for f in model}
+        if any(wanted.get(name) != kind for name, kind in current.items()):
+            self.replace_from(schema_sync(self.read(layer, table), model), layer, table)
+        elif added := [f"{_quote(n)} {k.simpleString()}" for n, k in wanted.items() if n not in current]:
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} ADD COLUMNS ({', '.join(added)})")
+            self._written(layer, table)
+
     def _staged(self, layer: str, table: str, partition_by: str | None, emptied: list) -> None:
         """Note how the complete staging table replaces its target, do so, and drop it."""
         staging = self.qualified(layer, f"_staging_{table}")
@@ -198,7 +226,7 @@ class Warehouse:
         partition_by, emptied = json.loads(properties[_PENDING])
         rows = self.read(layer, staging)
         if partition_by is None:
-            self._write(rows, layer, table, "overwrite")
+            self._write(rows, layer, table, "overwrite", self.partitioning(layer, staging))
         else:
             self._overwrite_partitions(rows, layer, table)
             self._drop_partitions(layer, table, partition_by, emptied)
@@ -227,7 +255,7 @@ class Warehouse:
         table: str,
         keys: Sequence[str],
         partition_by: str | None = None,
-    ) -> None:
+    ) -> list:
         """Merge ``delta`` on ``keys``: replace matches, insert the rest.
 
         Nothing is deleted; the first run creates the table.  An empty delta
@@ -238,16 +266,17 @@ class Warehouse:
         and those holding the rows it replaces (a corrected row can move to
         another partition).  A touched partition left with no rows is
         dropped.  Untouched partitions are never read or written, so a batch
-        costs what it touches rather than the size of the table.
+        costs what it touches rather than the size of the table.  Returns the
+        touched partition values.
         """
         target = self.read_if_exists(layer, table)
         if target is None:
             self._write(delta, layer, table, "overwrite", [partition_by] if partition_by else None)
-            return
+            return [r[0] for r in self.read(layer, table).select(partition_by).distinct().collect()] if partition_by else []
         if partition_by is None:
             if not delta.isEmpty():
                 self.replace_from(merge_upsert(target, delta, keys), layer, table)
-            return
+            return []
         keys = list(keys)
         delta_keys = delta.select(*keys)
         leaving = target.select(*keys, partition_by).join(delta_keys, keys, "left_semi").select(partition_by)
@@ -255,12 +284,8 @@ class Warehouse:
         # An empty delta touches nothing.
         touched = [r[0] for r in delta.select(partition_by).union(leaving).distinct().collect()]
         if not touched:
-            return
-        values = [v for v in touched if v is not None]
-        in_touched = F.col(partition_by).isin(values)
-        if len(values) < len(touched):
-            in_touched = in_touched | F.col(partition_by).isNull()
-        merged = merge_upsert(target.where(in_touched), delta, keys)
+            return []
+        merged = merge_upsert(target.where(one_of(partition_by, touched)), delta, keys)
         staging = f"_staging_{table}"
         # The partitions the staged rows fill are observed during the write.
         obs = Observation(f"parts_{layer}_{table}")
@@ -278,6 +303,12 @@ class Warehouse:
         if metrics["has_null"]:
             rewritten.add(None)
         self._staged(layer, table, partition_by, [v for v in touched if v not in rewritten])
+        return touched
+
+    def file_count(self, layer: str, table: str, partition_by: str, values: Sequence) -> int:
+        """Data files that hold the rows of some partitions."""
+        files = self.read(layer, table).where(one_of(partition_by, values)).select("_metadata.file_path")
+        return files.distinct().count()
 
     def append_new_keys(self, source: DataFrame, layer: str, table: str, keys: Sequence[str], anti_join=None) -> int:
         """Append the source rows whose key the table lacks; returns rows added.
