@@ -86,7 +86,7 @@ class BenchmarkBlock:
         return np.concatenate(parts) if parts else np.zeros((0, 5), np.int64)
 
     def _best(self, words: np.ndarray, first: np.ndarray, aligned: np.ndarray, longest: int) -> np.ndarray:
-        """For texts laid beside items, the stretch with most equal words less four for each other word."""
+        """For texts laid beside items, the longest stretch from an equal word to another with four of five equal."""
         text, item, start = aligned.T
         place = np.arange(longest)
         ours, theirs = start[:, None] + place, self.first[item][:, None] + place
@@ -94,10 +94,15 @@ class BenchmarkBlock:
         same = inside & (words[np.where(inside, ours, 0)] == self.words[np.where(inside, theirs, 0)])
         total = np.zeros((len(aligned), longest + 1), np.int64)
         np.cumsum(np.where(same, 1, -4), axis=1, out=total[:, 1:])
-        end = np.argmax(total - np.minimum.accumulate(total, axis=1), axis=1)
-        begin = np.argmin(np.where(np.arange(longest + 1) <= end[:, None], total, longest * 9), axis=1)
-        count = np.concatenate([np.zeros((len(aligned), 1), np.int64), np.cumsum(same, axis=1)], axis=1)
+        # a stretch has four of five equal where the total is no less at its end; the least total so far only falls, so the first such start can be searched
+        least = np.minimum.accumulate(np.where(same, total[:, :-1], longest), axis=1)
         row = np.arange(len(aligned))
+        base = row[:, None] * (longest * 6)
+        begins = np.searchsorted((base - least).ravel(), (base - total[:, 1:]).ravel()).reshape(same.shape) - row[:, None] * longest
+        length = np.where(same, place + 1 - begins, 0)
+        end = np.argmax(length, axis=1) + 1
+        begin = end - length[row, end - 1]
+        count = np.concatenate([np.zeros((len(aligned), 1), np.int64), np.cumsum(same, axis=1)], axis=1)
         best = np.stack([text, item, start + begin - first[text], end - begin, count[row, end] - count[row, begin]], axis=1)
         return best[end - begin >= MIN_WORDS]
 
