@@ -20,7 +20,7 @@ from starmart.llm.storage import stored
 #: Share of the rows from which centre and covariance are estimated.
 CORE = 0.75
 STEPS = 3
-#: Strata with fewer rows are judged with wider ones.
+#: Strata with fewer rows are judged by wider ones, which are estimated from all their rows.
 LEAST_ROWS = 200
 #: Rank accuracy of the quantiles: one row in so many.
 _ACCURACY = 10_000
@@ -42,6 +42,12 @@ def strata(rows: DataFrame, keys: list[str], least_rows: int) -> DataFrame:
     return levels.select(*keys, choice.otherwise(F.array().cast("array<string>")).alias("stratum"))
 
 
+def members(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """All combinations of keys that belong to each stratum in use: a wide one also takes in those with a stratum of their own."""
+    wider = F.explode(F.array(*[F.array(*keys[:n]).cast("array<string>") for n in range(len(keys) + 1)]))
+    return groups.select(*keys, wider.alias("stratum")).join(groups.select("stratum").distinct(), "stratum", "left_semi")
+
+
 def _sum(terms: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, terms, F.lit(0.0))
 
@@ -115,7 +121,7 @@ def with_distances(rows: DataFrame, features: list[str], keys: list[str], name:
     names = [f"x_{i}" for i in range(len(features))]
     values = rows.select(*[p.alias(k) for p, k in zip(plain, keys)], *[F.col(f).alias(n) for f, n in zip(features, names)]).dropna()
     groups = stored(strata(values, keys, least_rows), "strata")
-    estimates = covariance_estimates(values.join(groups, keys), names, floor)
+    estimates = covariance_estimates(values.join(stored(members(groups, keys), "members"), keys), names, floor)
     known = groups.join(estimates, "stratum").select(F.struct(*keys).alias("k"), F.struct(*estimates.columns).alias("e"))
     known = stored(known, "estimates")
     p = len(features)
