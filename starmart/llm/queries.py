@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, language_id, language_model, near_duplicates, personal_data, quality, repeated_passages, secrets, warc
+from starmart.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    language_id,
+    language_model,
+    near_duplicates,
+    personal_data,
+    prefix_join,
+    quality,
+    repeated_passages,
+    secrets,
+    warc,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -91,3 +104,13 @@ def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that a document shares with others."""
     return repeated_passages.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest document that links of similar texts lead to, for every document."""
+    return prefix_join.linked_texts(table(spark, tables_dir, "documents"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
