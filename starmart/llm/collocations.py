@@ -27,8 +27,6 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 #: Best phrases reported for each language.
 BEST = 2000
-#: Entries of a stripe in one row; longer stripes take several.
-_ROW_ENTRIES = 128
 #: A prefix with more than this share of all words has its stripe dealt out in parts.
 _HOT_SHARE = 1 / 2000
 
@@ -73,11 +71,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, word string, key long, n long").groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
-def stripes(docs: DataFrame, size: int, frequent: np.ndarray, hot: np.ndarray) -> DataFrame:
-    """Counters of the words that follow each frequent prefix of ``size`` words, one or more for each slice of text.
+def stripes(docs: DataFrame, size: int, frequent: np.ndarray, hot: np.ndarray, bits: int) -> DataFrame:
+    """Counters of the words that follow each frequent prefix of ``size`` words, for each slice of text.
 
-    An entry for word 0 counts where nothing follows that could make a
-    frequent phrase, so that the total is the prefix's own count.
+    A row packs the stripes of one bucket: ``prefixes``, the number of entries
+    of each (``sizes``), and the entries' ``words`` and ``counts``.  An entry
+    for word 0 counts where nothing follows that could make a frequent phrase,
+    so that a stripe's total is the prefix's own count.
     """
     shared = docs.sparkSession.sparkContext.broadcast((frequent, np.sort(hot)))
 
@@ -94,32 +94,43 @@ def stripes(docs: DataFrame, size: int, frequent: np.ndarray, hot: np.ndarray) -
             follows[:-1] = usable[1:] & joined[size - 1 : size - 2 + len(usable)]
             at = np.flatnonzero(usable)
             prefix, word = phrase[at], np.where(follows[at], keys[np.minimum(at + size, len(keys) - 1)], np.uint64(0))
-            yield _rows(*_summed(prefix, word, np.ones(len(at), np.int64)), hot)
+            yield _packed(prefix, word, _buckets(prefix, word, hot, bits))
 
-    return docs.mapInArrow(count, "prefix long, part long, words array<long>, counts array<long>")
+    return docs.mapInArrow(count, "bucket long, prefixes array<long>, sizes array<int>, words array<long>, counts array<int>")
 
 
-def _summed(prefix: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Equal entries added up, sorted by prefix and word."""
-    order = np.lexsort((word, prefix))
-    prefix, word, n = prefix[order], word[order], n[order]
-    new = np.flatnonzero(np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (word[1:] != word[:-1])])) if len(prefix) else order
-    return prefix[new], word[new], np.add.reduceat(n, new) if len(new) else n
-
-
-def _rows(prefix: np.ndarray, word: np.ndarray, n: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
-    """Sorted entries as stripes; those of hot prefixes are parted by the topmost bits of the next word."""
-    spread = np.zeros(len(prefix), bool)
+def _buckets(prefix: np.ndarray, word: np.ndarray, hot: np.ndarray, bits: int) -> np.ndarray:
+    """Where each entry is merged: stripes stay whole, but those of hot prefixes are dealt out by the next word."""
+    part = np.zeros(len(prefix), np.uint64)
     if len(hot):
         spread = hot[np.minimum(np.searchsorted(hot, prefix), len(hot) - 1)] == prefix
-    part = np.where(spread, word >> np.uint64(58), np.uint64(0))
-    new = np.ones(len(prefix), bool)
-    new[1:] = (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])
-    run = np.arange(len(prefix)) - np.maximum.accumulate(np.where(new, np.arange(len(prefix)), 0))
-    starts = np.flatnonzero(run % _ROW_ENTRIES == 0)
-    offsets = pa.array(np.append(starts, len(prefix)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(v.view(np.int64))) for v in (word, n)]
-    return pa.RecordBatch.from_arrays([pa.array(prefix[starts].view(np.int64)), pa.array(part[starts].view(np.int64)), *lists], ["prefix", "part", "words", "counts"])
+        part[spread] = word[spread] >> np.uint64(58)
+    return (T.mixed(prefix + part) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of rows begins that are equal in all columns."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
+
+
+def _packed(prefix: np.ndarray, word: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    order = np.lexsort((word, prefix, bucket))
+    prefix, word, bucket = prefix[order], word[order], bucket[order]
+    entry = _starts(bucket, prefix, word)
+    counts = np.diff(np.append(entry, len(order)))
+    prefix, word, bucket = prefix[entry], word[entry], bucket[entry]
+    stripe = _starts(bucket, prefix)
+    row = _starts(bucket)
+    by_stripe = pa.array(np.append(np.searchsorted(stripe, row), len(stripe)).astype(np.int32))
+    by_entry = pa.array(np.append(row, len(word)).astype(np.int32))
+    sizes = np.diff(np.append(stripe, len(word))).astype(np.int32)
+    lists = [
+        pa.ListArray.from_arrays(offsets, pa.array(values))
+        for offsets, values in ((by_stripe, prefix[stripe].view(np.int64)), (by_stripe, sizes), (by_entry, word.view(np.int64)), (by_entry, counts.astype(np.int32)))
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[row]), *lists], ["bucket", "prefixes", "sizes", "words", "counts"])
 
 
 def merged(parts: DataFrame, min_count: int) -> DataFrame:
@@ -127,36 +138,39 @@ def merged(parts: DataFrame, min_count: int) -> DataFrame:
 
     Columns ``prefix``, ``total``, ``longest`` (the largest entry), and
     ``words``, ``counts`` and ``keys`` (of the longer phrase) for the entries
-    of at least ``min_count``.  Rows arrive sorted, so that a task holds no
-    more than one stripe beyond the rows at hand.
+    of at least ``min_count``.  A task holds one bucket at a time.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64))
+        bucket, held = None, []
         for batch in batches:
-            words, counts = batch.column("words"), batch.column("counts")
-            prefix = np.repeat(batch.column("prefix").to_numpy(), words.value_lengths().to_numpy()).view(np.uint64)
-            entries = (prefix, words.flatten().to_numpy().view(np.uint64), counts.flatten().to_numpy())
-            entries = _summed(*(np.concatenate(pair) for pair in zip(held, entries)))
-            if not len(entries[0]):
-                continue
-            last = entries[0] == batch.column("prefix")[-1].as_py() % 2**64
-            held = tuple(v[last] for v in entries)
-            yield judged(*(v[~last] for v in entries))
-        yield judged(*held)
+            for row in range(batch.num_rows):
+                number, prefixes, sizes, words, counts = (c[row] for c in batch.columns)
+                if number.as_py() != bucket:
+                    if held:
+                        yield judged(*(np.concatenate(v) for v in zip(*held)))
+                    bucket, held = number.as_py(), []
+                prefixes, sizes, words, counts = (v.values.to_numpy() for v in (prefixes, sizes, words, counts))
+                held.append((np.repeat(prefixes, sizes).view(np.uint64), words.view(np.uint64), counts.astype(np.int64)))
+        if held:
+            yield judged(*(np.concatenate(v) for v in zip(*held)))
 
     def judged(prefix: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        new = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]])) if len(prefix) else np.zeros(0, np.int64)
+        order = np.lexsort((word, prefix))
+        prefix, word, n = prefix[order], word[order], n[order]
+        entry = _starts(prefix, word)
+        prefix, word, n = prefix[entry], word[entry], np.add.reduceat(n, entry)
+        stripe = _starts(prefix)
         real = np.where(word == 0, 0, n)
-        total, longest = (f.reduceat(v, new) if len(new) else v for f, v in ((np.add, n), (np.maximum, real)))
         keep = np.flatnonzero(real >= min_count)
-        offsets = pa.array(np.append(np.searchsorted(keep, new), len(keep)).astype(np.int32))
+        offsets = pa.array(np.append(np.searchsorted(keep, stripe), len(keep)).astype(np.int32))
         lists = [word[keep].view(np.int64), n[keep], _longer(prefix[keep], word[keep]).view(np.int64)]
         lists = [pa.ListArray.from_arrays(offsets, pa.array(v)) for v in lists]
-        return pa.RecordBatch.from_arrays([pa.array(prefix[new].view(np.int64)), pa.array(total), pa.array(longest), *lists], names)
+        columns = [prefix[stripe].view(np.int64), np.add.reduceat(n, stripe), np.maximum.reduceat(real, stripe)]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], names)
 
     names = ["prefix", "total", "longest", "words", "counts", "keys"]
-    together = parts.repartition("prefix", "part").sortWithinPartitions("prefix", "part")
+    together = parts.repartition("bucket").sortWithinPartitions("bucket")
     return together.mapInArrow(merge, "prefix long, total long, longest long, words array<long>, counts array<long>, keys array<long>")
 
 
@@ -174,7 +188,7 @@ def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     phrases = None
     for size in range(1, MAX_WORDS):
         hot = found.where(F.col("f") > everything * _HOT_SHARE).select("key").toArrow()["key"].to_numpy().view(np.uint64)
-        rows = merged(stripes(docs, size, M.marks_of(found, "key"), hot), min_count)
+        rows = merged(stripes(docs, size, M.marks_of(found, "key"), hot, M.bucket_bits(everything)), min_count)
         rows = stored(rows.withColumnRenamed("words", "following"), "stripes")
         whole = rows.groupBy("prefix").agg(F.sum("total").alias("total"), F.max("longest").alias("longest"))
         known = found.join(whole, found.key == whole.prefix).select("lang", "words", F.col("total").alias("f"), "longest")

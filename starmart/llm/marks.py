@@ -53,7 +53,7 @@ def dealt(hashes: np.ndarray, bucket_bits: int) -> pa.RecordBatch:
 
 def bucket_bits(n_hashes: int) -> int:
     """How finely to deal out so many hashes: as many buckets as keep each small."""
-    return min(max(6, int(n_hashes // _TOGETHER).bit_length() + 4), BITS)
+    return min(max(10, int(n_hashes // _TOGETHER).bit_length() + 1), BITS)
 
 
 def marks_of_frequent(buckets: DataFrame, bits: int, at_least: int) -> np.ndarray:

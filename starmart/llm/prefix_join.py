@@ -2,9 +2,9 @@
 
 Two sets that are similar enough must share one of their first shingles, once
 all sets are ordered alike, rare shingles first.  Texts whose first shingles
-and sizes are the same form one group; groups that share a first shingle are
-compared by size and position, and only the pairs left are expanded to texts
-and verified on their whole sets.
+and sizes are the same form one group; groups that share first shingles are
+filtered by their sizes and by how many they share, and only the pairs left
+are expanded to texts and verified on their whole sets.
 
 Families of near copies share many first shingles.  Their texts are first
 compared with the one that has the fewest rare shingles, which links most of
@@ -113,24 +113,28 @@ def shared_firsts(groups: DataFrame) -> DataFrame:
             lists = [np.frombuffer(v, np.uint64) for v in batch.column("firsts").to_pylist()]
             sizes = np.array([len(v) for v in lists], np.int64)
             token = np.concatenate(lists) if lists else np.zeros(0, np.uint64)
-            place = np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             keep = np.flatnonzero(M.is_marked(shared.value, token))
             of = pa.array(np.repeat(np.arange(batch.num_rows), sizes)[keep])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token[keep].view(np.int64)), pa.array(place[keep]), *(batch.column(c).take(of) for c in ("grp", "n", "rare"))], ["token", "place", "grp", "n", "rare"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(token[keep].view(np.int64)), *(batch.column(c).take(of) for c in ("grp", "n", "rare"))], ["token", "grp", "n", "rare"])
 
     bits = M.bucket_bits((groups.agg(F.sum(F.octet_length("firsts"))).first()[0] or 0) // 8)
     repeated = M.marks_of_frequent(groups.select("firsts").mapInArrow(deal, "bucket long, hashes binary"), bits, 2)
     shared = groups.sparkSession.sparkContext.broadcast(repeated)
-    return stored(groups.select("firsts", "grp", "n", "rare").mapInArrow(pick, "token long, place long, grp long, n long, rare long"), "firsts")
+    return stored(groups.select("firsts", "grp", "n", "rare").mapInArrow(pick, "token long, grp long, n long, rare long"), "firsts")
 
 
-def _close_enough(a: str, b: str, similarity: int) -> Column:
-    """Whether sizes and places of a shared first shingle leave room for the similarity."""
-    room = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place")) + F.least(f"{a}.place", f"{b}.place")
-    total = F.col(f"{a}.n") + F.col(f"{b}.n")
-    return (100 * F.least(f"{a}.n", f"{b}.n") >= similarity * F.greatest(f"{a}.n", f"{b}.n")) & (room * (100 + similarity) >= similarity * total)
+def _sizes_fit(n: Column, m: Column, similarity: int) -> Column:
+    """Whether the smaller set is large enough to make up the similarity."""
+    return 100 * F.least(n, m) >= similarity * F.greatest(n, m)
+
+
+def _enough_shared(shared: Column, n: Column, m: Column, similarity: int) -> Column:
+    """Whether the number of shared first shingles leaves room for the similarity.
+
+    All other shingles of one of the two sets may be shared too, but no more.
+    """
+    others = F.ceil(similarity * F.greatest(n, m) / 100) - 1
+    return (shared + others) * (100 + similarity) >= similarity * (n + m)
 
 
 def _alike(a: str, b: str, similarity: int) -> Column:
@@ -167,8 +171,8 @@ def verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, similarity:
                 keep.append(100 * common >= similarity * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    found = docs.select("text").mapInArrow(sets, "digest binary, shingles binary").join(needed.select("node", "digest"), "digest")
-    found = stored(found.select("node", "shingles").dropDuplicates(["node"]), "shingles")
+    found = docs.select("text").mapInArrow(sets, "digest binary, shingles binary").dropDuplicates(["digest"])
+    found = stored(found.join(needed.select("node", "digest"), "digest").select("node", "shingles"), "shingles")
     left, right = found.select(F.col("node").alias("a"), F.col("shingles").alias("x")), found.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
@@ -206,34 +210,38 @@ def linked_texts(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         uniform = placed.groupBy("grp").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"))
         state = stored(uniform.select("grp", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(-F.col("grp") - 1).alias("part")), "parts")
         buckets = postings.join(state, "grp")
-        main = buckets.groupBy("token").agg(F.min_by(F.struct("part", "grp", "n", "place"), F.struct("rare", "grp")).alias("lead"), F.min("part").alias("low"), F.max("part").alias("high"))
-        main = main.where("low != high").select("token", "lead")
-        open_buckets = stored(buckets.join(main, "token"), "buckets")
+        lead = F.min_by(F.struct("part", "grp", "n"), F.struct("rare", "grp")).alias("lead")
+        main = buckets.groupBy("token").agg(lead, F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+        open_buckets = stored(buckets.join(main.select("token", "lead"), "token"), "buckets")
         outside = open_buckets.where("part != lead.part")
         if step < ROUNDS:
-            # Compare every group outside with one central group; from the second round on, one that is outside itself.
+            # Compare every group outside with a central one; from the second round on, with one that is outside itself.
             if step:
-                second = outside.groupBy("token").agg(F.min_by(F.struct("part", "grp", "n", "place"), F.struct("rare", "grp")).alias("lead"))
-                outside = outside.drop("lead").join(second, "token").where("part != lead.part")
-            near = outside.select(F.struct("grp", "n", "place").alias("x"), F.col("lead").alias("y")).where(_close_enough("x", "y", similarity))
-            pairs = near.select("x.grp", F.col("y.grp").alias("other")).distinct()
-            own = members.alias("x").join(pairs.alias("p"), F.col("x.grp") == F.col("p.grp")).join(members.alias("y"), F.col("y.node") == F.col("p.other"))
-            within = members.alias("x").join(members.alias("y"), (F.col("x.grp") == F.col("y.node")) & (F.col("x.node") != F.col("y.node")))
+                outside = outside.drop("lead").join(outside.drop("lead").groupBy("token").agg(lead), "token").where("part != lead.part")
+            near = outside.groupBy("grp", "n", F.col("lead.grp").alias("other"), F.col("lead.n").alias("m")).agg(F.count("*").alias("shared"))
+            near = near.where(_sizes_fit(F.col("n"), F.col("m"), similarity) & _enough_shared(F.col("shared"), F.col("n"), F.col("m"), similarity))
+            near = near.groupBy("grp").agg(F.max_by("other", F.struct("shared", "other")).alias("other"))
+            own = members.alias("x").join(near.alias("p"), F.col("x.grp") == F.col("p.grp")).join(members.alias("y"), F.col("y.node") == F.col("p.other"))
             found = own.where(_alike("x", "y", similarity)).select(*_ordered("x.node", "y.node"))
             if not step:
+                within = members.alias("x").join(members.alias("y"), (F.col("x.grp") == F.col("y.node")) & (F.col("x.node") != F.col("y.node")))
                 found = found.unionByName(within.where(_alike("x", "y", similarity)).select(*_ordered("x.node", "y.node")))
+            found = found.distinct()
         else:
-            # All pairs of groups that are not linked yet; one of them is always outside its bucket's main part.
+            # All pairs that are not linked yet and share enough; one of them is always outside its bucket's main part.
             side = placed.select("grp", "node", "root", "n_shingles", *_BITS)
             x, y = outside.join(side, "grp").alias("x"), open_buckets.join(side, "grp").alias("y")
             apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.root") != F.col("y.root"))
             once = (F.col("y.part") == F.col("y.lead.part")) | (F.col("x.node") < F.col("y.node"))
-            found = x.join(y, apart & once & _close_enough("x", "y", similarity) & _alike("x", "y", similarity)).select(*_ordered("x.node", "y.node"))
+            sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
+            near = x.join(y, apart & once & _sizes_fit(*sizes, similarity) & _alike("x", "y", similarity))
+            near = near.groupBy(*_ordered("x.node", "y.node"), F.least(*sizes).alias("n"), F.greatest(*sizes).alias("m")).agg(F.count("*").alias("shared"))
+            found = near.where(_enough_shared(F.col("shared"), F.col("n"), F.col("m"), similarity)).select("a", "b")
             split = placed.join(state.where("part < 0"), "grp")
             x, y = split.alias("x"), split.alias("y")
             apart = (F.col("x.grp") == F.col("y.grp")) & (F.col("x.root") < F.col("y.root"))
             found = found.unionByName(x.join(y, apart & _alike("x", "y", similarity)).select(*_ordered("x.node", "y.node")))
-        new = stored(verified(stored(found.distinct(), "pairs"), members, docs, similarity), "links")
+        new = stored(verified(stored(found, "pairs"), members, docs, similarity), "links")
         links = new if links is None else links.unionByName(new)
         joined = stored(connected_components(links), "roots")
         roots = members.select("node").join(joined, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
