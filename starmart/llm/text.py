@@ -39,14 +39,14 @@ _PLAIN = _WHITE.copy()
 _PLAIN[48:58] = _PLAIN[65:91] = _PLAIN[97:123] = _PLAIN[128:] = True
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut, without copying, where the texts exceed ``SLICE_BYTES``."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut, without copying, where the texts exceed ``size`` bytes."""
     for batch in batches:
         sizes = batch.column(column).fill_null("")
         _, offsets = text_bytes(sizes)
         start = 0
         while start < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
             end = min(max(end, start + 1), start + 65_536, batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
