@@ -51,7 +51,7 @@ def source_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every file's verdict and reason go to ``bronze.booking_files`` of a fresh warehouse.
     """
-    rows, verdicts = source_load.load_booking_files(_lines(spark, tables_dir))
-    report = spark.createDataFrame([(v.file_name, v.accepted, v.reason) for v in verdicts], "file_name string, accepted boolean, reason string")
-    scratch_warehouse(spark, "source_load").overwrite(report, "bronze", "booking_files")
+    wh = scratch_warehouse(spark, "source_load")
+    rows, verdicts = source_load.load_booking_files(_lines(spark, tables_dir), wh)
+    wh.overwrite(verdicts, "bronze", "booking_files")
     return rows

@@ -11,7 +11,7 @@ from starmart.jobs.common import scratch_warehouse
 from starmart.plans.rides import history, models, pipelines, reports, table_checks
 from starmart.plans.rides.schema import FACT_COLUMNS, LENGTH_LIMITS, REQUIRED_COLUMNS
 from starmart.plans.rides.star import RideSources, Star
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import Change, Warehouse
 
 
 def _arrivals(wh: Warehouse, src: RideSources) -> Iterator[int | None]:
@@ -47,16 +47,17 @@ def warehouse_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_partitioned_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carry each batch into tables laid out by day; what every upsert held and rewrote."""
     wh = scratch_warehouse(spark, "by_day")
-    rows = []
-    steps: dict[tuple[str, str], Callable[..., list]] = {
+    rows, held = [], dict.fromkeys(("ride_bookings", "fact_ride_booking"), 0)
+    steps: dict[tuple[str, str], Callable[..., Change]] = {
         ("silver", "ride_bookings"): pipelines.refresh_silver_bookings,
         ("gold", "fact_ride_booking"): pipelines.refresh_fact,
     }
     for batch in _arrivals(wh, RideSources.load(spark, tables_dir)):
         for (layer, table), refresh in steps.items():
-            days = refresh(wh, partition=pipelines.BY_DAY)
+            days, added = refresh(wh, partition=pipelines.BY_DAY)
+            held[table] += added
             files = wh.file_count(layer, table, pipelines.BY_DAY, days) if days else 0
-            rows.append((batch, f"{layer}.{table}", wh.row_count(layer, table), len(days), files))
+            rows.append((batch, f"{layer}.{table}", held[table], len(days), files))
     return spark.createDataFrame(
         rows, "load_batch int, table_name string, row_count bigint, partitions_rewritten bigint, files_rewritten bigint"
     )

@@ -46,7 +46,7 @@ from starmart.operators.quality import constraint_violations
 from starmart.plans.rides import models
 from starmart.plans.rides.schema import BRONZE_BOOKING_COLUMNS, LENGTH_LIMITS, LOOKUP_SCHEMAS, LOOKUPS, REQUIRED_COLUMNS
 from starmart.plans.rides.star import RideSources
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import Change, Warehouse
 
 BRONZE_TABLES = ["ride_bookings", "locations", "payments", "vehicles"]
 
@@ -216,16 +216,27 @@ def silver_rows(bronze: DataFrame, partition: str = PARTITION, ties: Sequence[st
     return with_partition(models.silver_ride_bookings(bronze, batch, ties), partition)
 
 
+def mark_of(wh: Warehouse, layer: str, table: str, partition: str) -> str | None:
+    """The latest timestamp of a bookings table, or None if it holds no rows.
+
+    Partitions follow the booking's date, so that the newest one has it; the
+    others are read only where all rows in that one lack a timestamp.
+    """
+    newest = wh.newest(layer, table, partition)
+    if newest is not None and (mark := newest.agg(F.max("event_timestamp").cast("string")).first()[0]):
+        return mark
+    existing = wh.read_filled(layer, table)
+    return None if existing is None else high_watermark(existing, "event_timestamp")
+
+
 def refresh_silver_bookings(
     wh: Warehouse, full_refresh: bool = False, partition: str = PARTITION, ties: Sequence[str] = BRONZE_BOOKING_COLUMNS
-) -> list:
-    """Bring silver bookings up to date from bronze; returns the partitions an incremental run rewrote."""
+) -> Change:
+    """Bring silver bookings up to date from bronze."""
     bronze = wh.read("bronze", "ride_bookings")
-    existing = None if full_refresh else wh.read_filled("silver", "ride_bookings")
-    if existing is None:
-        wh.overwrite(by_partition(silver_rows(bronze, partition, ties), partition), "silver", "ride_bookings", [partition])
-        return [r[0] for r in wh.read("silver", "ride_bookings").select(partition).distinct().collect()]
-    mark = high_watermark(existing, "event_timestamp")
+    mark = None if full_refresh else mark_of(wh, "silver", "ride_bookings", partition)
+    if mark is None:
+        return wh.rebuild(by_partition(silver_rows(bronze, partition, ties), partition), "silver", "ride_bookings", partition)
     delta = silver_rows(newer_than_mark(bronze, mark), partition, ties)
     return wh.upsert(delta, "silver", "ride_bookings", ["booking_id"], partition_by=partition)
 
@@ -302,19 +313,18 @@ def refresh_fact(
     full_refresh: bool = False,
     partition: str = PARTITION,
     model: Callable[[DataFrame, list[DataFrame], str], DataFrame] = fact_model,
-) -> list:
-    """Bring the fact up to date from silver; returns the partitions an incremental run rewrote.
+) -> Change:
+    """Bring the fact up to date from silver.
 
     If ``model`` has other columns than the stored fact, the fact follows it
     first, without backfill.
     """
     silver, lookups = wh.read("silver", "ride_bookings"), silver_lookups(wh)
-    existing = None if full_refresh else wh.read_filled("gold", "fact_ride_booking")
-    if existing is None:
-        wh.overwrite(by_partition(model(silver, lookups, partition), partition), "gold", "fact_ride_booking", [partition])
-        return [r[0] for r in wh.read("gold", "fact_ride_booking").select(partition).distinct().collect()]
-    mark = high_watermark(existing, "event_timestamp")
-    delta = model(above_mark(silver, "event_timestamp", mark), lookups, partition)
+    mark = None if full_refresh else mark_of(wh, "gold", "fact_ride_booking", partition)
+    if mark is None:
+        return wh.rebuild(by_partition(model(silver, lookups, partition), partition), "gold", "fact_ride_booking", partition)
+    first = F.trunc(F.to_date(ntz(mark)), "month") if partition == PARTITION else F.to_date(ntz(mark))
+    delta = model(above_mark(silver, "event_timestamp", mark).where(F.col(partition) >= first), lookups, partition)
     wh.sync_schema("gold", "fact_ride_booking", delta.schema)
     return wh.upsert(delta, "gold", "fact_ride_booking", ["booking_key"], partition_by=partition)
 

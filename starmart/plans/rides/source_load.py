@@ -11,84 +11,52 @@ its lines
 * exceeds a declared length, or
 * repeats a ``booking_id`` of the same file or of an earlier accepted file.
 
-Everything row-level is one parallel pass.  Only file-level facts reach the
-driver: one verdict per file and the pairs of files that share an id, which
-decide the order-dependent part (whether an earlier file that shares ids was
-itself accepted).
+Lines are parsed once and stored.  Whether a file repeats an id of an earlier
+file that was itself accepted is settled in rounds of joins (see
+:func:`starmart.operators.selection.earliest_disjoint`), so that no list of
+files, ids or pairs ever reaches the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.selection import earliest_disjoint
 from starmart.plans.rides.schema import BOOKING_CSV_COLUMNS, LENGTH_LIMITS, REQUIRED_COLUMNS
+from starmart.plans.warehouse import Warehouse
 from starmart.sources.csv import typed_booking_lines
 
 
-@dataclass
-class FileVerdict:
-    file_name: str
-    accepted: bool
-    reason: str | None
-
-
 def typed_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed booking rows of every data line, with ``reject_reason``."""
     return typed_booking_lines(lines, BOOKING_CSV_COLUMNS, keep_text=keep_text)
 
 
-def file_verdicts(typed: DataFrame) -> list[FileVerdict]:
-    """Accept or reject each file, in file-name order."""
-    length_bad = F.greatest(
-        *[(F.length(F.col(c)) > F.lit(n)).cast("int") for c, n in LENGTH_LIMITS.items()]
-    )
-    null_bad = F.greatest(*[F.col(c).isNull().cast("int") for c in REQUIRED_COLUMNS])
-    per_file = typed.groupBy("file_name").agg(
-        F.max(F.col("reject_reason").isNotNull().cast("int")).alias("conversion"),
-        F.max(F.coalesce(null_bad, F.lit(0))).alias("not_null"),
-        F.max(F.coalesce(length_bad, F.lit(0))).alias("max_length"),
-    )
-    ids = typed.where(F.col("booking_id").isNotNull()).groupBy("booking_id", "file_name").agg(
-        F.count(F.lit(1)).alias("n")
+def file_verdicts(typed: DataFrame, wh: Warehouse) -> DataFrame:
+    """One row for each file with data lines: ``file_name``, ``accepted`` and the ``reason`` if it is not."""
+    long = F.greatest(*[F.length(F.col(c)) > n for c, n in LENGTH_LIMITS.items()])
+    null = F.greatest(*[F.col(c).isNull() for c in REQUIRED_COLUMNS])
+    own = typed.groupBy("file_name").agg(
+        F.count_if(F.col("reject_reason").isNotNull()).alias("conversion"), F.count_if(null).alias("not_null"), F.count_if(long).alias("max_length")
     )
-    repeated_in_file = ids.where(F.col("n") > 1).select("file_name").distinct().withColumn("primary_key", F.lit(1))
-    # Pairs (earlier file, later file) sharing an id: one group per id holds
-    # only the files that contain it.
-    shared = (
-        ids.groupBy("booking_id")
-        .agg(F.array_sort(F.collect_set("file_name")).alias("files"))
-        .where(F.size("files") > 1)
-        .select(F.posexplode("files").alias("i", "later"), "files")
-        .select(F.explode(F.slice("files", F.lit(1), F.col("i"))).alias("earlier"), "later")
-        .where(F.col("earlier") != F.col("later"))
-        .distinct()
-    )
-    flags = per_file.join(repeated_in_file, "file_name", "left")
-    verdict_rows = flags.orderBy("file_name").collect()
-    conflicts: dict[str, set[str]] = {}
-    for r in shared.collect():
-        conflicts.setdefault(r["later"], set()).add(r["earlier"])
-
-    accepted: set[str] = set()
-    out: list[FileVerdict] = []
-    for r in verdict_rows:
-        reasons = [k for k in ("conversion", "not_null", "max_length", "primary_key") if r[k]]
-        if not reasons and conflicts.get(r["file_name"], set()) & accepted:
-            reasons.append("primary_key")
-        ok = not reasons
-        if ok:
-            accepted.add(r["file_name"])
-        out.append(FileVerdict(r["file_name"], ok, ",".join(reasons) or None))
-    return out
-
-
-def load_booking_files(lines: DataFrame) -> tuple[DataFrame, list[FileVerdict]]:
-    """Typed rows of the accepted files, and the verdict of every file."""
-    typed = typed_lines(lines)
-    verdicts = file_verdicts(typed)
-    accepted = [v.file_name for v in verdicts if v.accepted]
-    rows = typed.where(F.col("file_name").isin(accepted)).drop("reject_reason")
-    return rows, verdicts
+    ids = typed.where(F.col("booking_id").isNotNull()).groupBy("file_name", "booking_id").count()
+    repeats = ids.where("count > 1").select("file_name", F.lit(1).alias("primary_key")).distinct()
+    own = own.join(repeats, "file_name", "left")
+    faults = [F.when(F.col(c) > 0, c) for c in ("conversion", "not_null", "max_length", "primary_key")]
+    own = wh.stored(own.select("file_name", F.nullif(F.concat_ws(",", *faults), F.lit("")).alias("fault")), "files")
+    # Only files without a fault of their own can be loaded and so get in the way of later ones.
+    candidates = own.where("fault IS NULL").select("file_name")
+    members = ids.join(candidates, "file_name").select(F.col("file_name").alias("owner"), F.col("booking_id").alias("member"))
+    chosen = earliest_disjoint(members, wh.stored)
+    reason = F.coalesce("fault", F.when(~F.col("taken"), "primary_key"))
+    judged = own.join(chosen, own.file_name == chosen.owner, "left")
+    return judged.select("file_name", reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def load_booking_files(lines: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the accepted files, and the verdict on every file."""
+    typed = wh.stored(typed_lines(lines), "lines")
+    verdicts = wh.stored(file_verdicts(typed, wh), "verdicts")
+    accepted = verdicts.where("accepted").select("file_name")
+    return typed.join(accepted, "file_name", "left_semi").select(*typed.columns).drop("reject_reason"), verdicts

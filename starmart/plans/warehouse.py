@@ -21,7 +21,9 @@ of the next one repeats the replacement before anything reads the target.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,13 @@ def one_of(column: str, values: Sequence) -> Column:
     return known | F.col(column).isNull() if None in values else known
 
 
+class Change(NamedTuple):
+    """What a write did: the partitions it rewrote and by how many rows the table grew."""
+
+    partitions: list
+    added: int
+
+
 class Warehouse:
     """Catalog databases for the layers of one warehouse."""
 
@@ -129,6 +138,14 @@ class Warehouse:
         df = self.read_if_exists(layer, table)
         return None if df is None or df.isEmpty() else df
 
+    def newest(self, layer: str, table: str, partition_by: str) -> DataFrame | None:
+        """The rows of the greatest partition value, found in the catalog; None for a table without partitions."""
+        if self.partitioning(layer, table) != [partition_by]:
+            return None
+        values = [r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(layer, table)}").collect()]
+        values = [v for v in values if v != "__HIVE_DEFAULT_PARTITION__"]
+        return self.read(layer, table).where(F.col(partition_by) == max(values)) if values else None
+
     def _write(self, df: DataFrame, layer: str, table: str, mode: str, partition_by: Sequence[str] | None = None) -> int:
         obs = Observation(f"rows_{layer}_{table}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").mode(mode)
@@ -138,6 +155,12 @@ class Warehouse:
         self._written(layer, table)
         return int(obs.get["rows"])
 
+    def stored(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` as plain files beside the layers, read back: computed once, however often it is used."""
+        path = f"{self.location}/intermediate/{label}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def _written(self, layer: str, table: str) -> None:
         # A frame writes through its own session; make this warehouse's
         # session drop any file listing it cached for the table.
@@ -255,7 +278,7 @@ class Warehouse:
         table: str,
         keys: Sequence[str],
         partition_by: str | None = None,
-    ) -> list:
+    ) -> Change:
         """Merge ``delta`` on ``keys``: replace matches, insert the rest.
 
         Nothing is deleted; the first run creates the table.  An empty delta
@@ -266,49 +289,60 @@ class Warehouse:
         and those holding the rows it replaces (a corrected row can move to
         another partition).  A touched partition left with no rows is
         dropped.  Untouched partitions are never read or written, so a batch
-        costs what it touches rather than the size of the table.  Returns the
-        touched partition values.
+        costs what it touches rather than the size of the table.
         """
         target = self.read_if_exists(layer, table)
         if target is None:
-            self._write(delta, layer, table, "overwrite", [partition_by] if partition_by else None)
-            return [r[0] for r in self.read(layer, table).select(partition_by).distinct().collect()] if partition_by else []
+            return self.rebuild(delta, layer, table, partition_by)
         if partition_by is None:
+            delta = self.stored(delta, f"delta-{table}")
             if not delta.isEmpty():
-                self.replace_from(merge_upsert(target, delta, keys), layer, table)
-            return []
+                before = target.count()
+                return Change([], self.replace_from(merge_upsert(target, delta, keys), layer, table) - before)
+            return Change([], 0)
         keys = list(keys)
-        delta_keys = delta.select(*keys)
-        leaving = target.select(*keys, partition_by).join(delta_keys, keys, "left_semi").select(partition_by)
-        # Touched partition values: one row per partition, never per row.
-        # An empty delta touches nothing.
-        touched = [r[0] for r in delta.select(partition_by).union(leaving).distinct().collect()]
-        if not touched:
-            return []
+        # Partition values are observed while rows are written: one for each
+        # partition, never for each row.
+        obs = Observation(f"delta_{layer}_{table}")
+        delta = self.stored(self._observed(delta, obs, partition_by), f"delta-{table}")
+        arriving, rows = self._parts(obs), obs.get["rows"]
+        if not rows:
+            return Change([], 0)
+        replaced = target.select(*keys, partition_by).join(delta.select(*keys), keys, "left_semi")
+        leaving = {r[0]: r["count"] for r in replaced.groupBy(partition_by).count().collect()}
+        touched = list(arriving | leaving.keys())
         merged = merge_upsert(target.where(one_of(partition_by, touched)), delta, keys)
-        staging = f"_staging_{table}"
-        # The partitions the staged rows fill are observed during the write.
         obs = Observation(f"parts_{layer}_{table}")
-        observed = merged.hint("rebalance", partition_by).observe(
-            obs,
-            F.collect_set(partition_by).alias("parts"),
-            F.max(F.col(partition_by).isNull().cast("int")).alias("has_null"),
+        self._observed(merged.hint("rebalance", partition_by), obs, partition_by).write.format("parquet").mode("overwrite").saveAsTable(
+            f"{self.database(layer)}._staging_{table}"
         )
-        observed.write.format("parquet").mode("overwrite").partitionBy(partition_by).saveAsTable(
-            f"{self.database(layer)}.{staging}"
-        )
-        self._written(layer, staging)
-        metrics = obs.get
-        rewritten = set(metrics["parts"] or [])
-        if metrics["has_null"]:
-            rewritten.add(None)
+        self._written(layer, f"_staging_{table}")
+        rewritten = self._parts(obs)
         self._staged(layer, table, partition_by, [v for v in touched if v not in rewritten])
-        return touched
+        return Change(touched, rows - sum(leaving.values()))
+
+    def rebuild(self, df: DataFrame, layer: str, table: str, partition_by: str | None = None) -> Change:
+        """Replace a table, or create it, laid out by ``partition_by``; all of its rows count as added."""
+        if partition_by is None:
+            return Change([], self._write(df, layer, table, "overwrite"))
+        obs = Observation(f"parts_{layer}_{table}")
+        rows = self._write(self._observed(df, obs, partition_by), layer, table, "overwrite", [partition_by])
+        return Change(list(self._parts(obs)), rows)
+
+    @staticmethod
+    def _observed(df: DataFrame, obs: Observation, partition_by: str) -> DataFrame:
+        null = F.max(F.col(partition_by).isNull().cast("int")).alias("has_null")
+        return df.observe(obs, F.collect_set(partition_by).alias("parts"), null, F.count(F.lit(1)).alias("rows"))
+
+    @staticmethod
+    def _parts(obs: Observation) -> set:
+        """The partition values seen, among which None stands for NULL."""
+        metrics = obs.get
+        return set(metrics["parts"] or []) | ({None} if metrics["has_null"] else set())
 
     def file_count(self, layer: str, table: str, partition_by: str, values: Sequence) -> int:
         """Data files that hold the rows of some partitions."""
-        files = self.read(layer, table).where(one_of(partition_by, values)).select("_metadata.file_path")
-        return files.distinct().count()
+        return len(self.read(layer, table).where(one_of(partition_by, values)).inputFiles())
 
     def append_new_keys(self, source: DataFrame, layer: str, table: str, keys: Sequence[str], anti_join=None) -> int:
         """Append the source rows whose key the table lacks; returns rows added.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -10,6 +11,8 @@ import pytest
 import csv_reference as ref
 from oracle_helpers import duck
 from starmart.jobs import checks, csv_loads, scalars
+from starmart.jobs.common import scratch_warehouse
+from starmart.operators.selection import earliest_disjoint
 from starmart.plans.rides import source_load
 from starmart.sources.tables import read_source
 
@@ -113,8 +116,8 @@ def test_source_load_rejects_whole_files_in_order(spark, tables, lines):
         if ok:
             loaded_ids |= set(ids)
             accepted.append(f)
-    rows, verdicts = source_load.load_booking_files(read_source(spark, tables, "booking_csv_lines"))
-    assert [v.file_name for v in verdicts if v.accepted] == accepted
+    rows, verdicts = source_load.load_booking_files(read_source(spark, tables, "booking_csv_lines"), scratch_warehouse(spark, "files"))
+    assert sorted(v.file_name for v in verdicts.where("accepted").collect()) == accepted
     assert rows.count() == sum(len(files[f]) for f in accepted)
 
 
@@ -133,8 +136,8 @@ def test_source_load_on_clean_files(spark, tmp_path):
         ("p_b04.csv", 1, header), ("p_b04.csv", 2, line("B4", "X" * 26)),
     ]
     df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
-    loaded, verdicts = source_load.load_booking_files(df)
-    assert [(v.file_name, v.accepted) for v in verdicts] == [
+    loaded, verdicts = source_load.load_booking_files(df, scratch_warehouse(spark, "files"))
+    assert sorted((v.file_name, v.accepted) for v in verdicts.collect()) == [
         ("p_b01.csv", True), ("p_b02.csv", True), ("p_b03.csv", False), ("p_b04.csv", False)
     ]
     got = {r.booking_id: r for r in loaded.collect()}
@@ -144,3 +147,19 @@ def test_source_load_on_clean_files(spark, tmp_path):
     assert r.time == "07:05:09" and str(r.date) == "2024-01-05"
     assert r.cancelled_rides_by_customer is True and r.cancelled_rides_by_driver is False
     assert str(r.event_timestamp) == "2024-01-05 07:05:09"
+
+
+def test_sets_are_chosen_as_in_one_ordered_pass(spark):
+    draw = random.Random(4)
+    sets = {i: {draw.choice(range(60)) for _ in range(draw.randint(0, 3))} for i in range(80)}
+    sets |= {100 + i: {1000 + i, 1001 + i} for i in range(12)}  # a chain: every second one is taken
+    taken, seen = set(), set()
+    for owner, members in sorted(sets.items()):
+        if not members & seen:
+            taken.add(owner)
+            seen |= members
+    rows = [(o, m) for o, members in sets.items() for m in [*members, *members, None]]
+    found = earliest_disjoint(spark.createDataFrame(rows, "owner long, member long"), scratch_warehouse(spark, "sets").stored)
+    verdicts = {r.owner: r.taken for r in found.collect()}
+    assert {o for o in sets if verdicts.get(o, True)} == taken
+    assert earliest_disjoint(spark.createDataFrame([], "owner long, member long"), scratch_warehouse(spark, "sets").stored).isEmpty()
