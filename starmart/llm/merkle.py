@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import free_name, stored
+from starmart.llm.storage import stored
 
+#: Columns that a manifest and its check add.
+OWN_COLUMNS = ("leaf", "subroot", "root", "place", "siblings", "partition_place", "partition_siblings", "folded_root", "verified")
 #: Levels built at once, from blocks of ``2 ** LEVELS`` neighbouring nodes.
 LEVELS = 10
 
@@ -144,7 +146,8 @@ def manifest(docs: DataFrame, columns: Sequence[str], partition: str, order: str
     (null first, by UTF-8 bytes).  Adds ``leaf``, ``subroot`` (the
     partition's digest), ``root``, ``place`` and ``siblings`` within the
     partition, ``partition_place`` and ``partition_siblings`` above it.
-    Repeated rows are leaves of their own; an empty table has no rows.
+    Repeated rows are leaves of their own; an empty table has no rows.  A
+    column of ``keep`` with one of these names gets an underscore in front.
     """
     own = [F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)]
     leaves = docs.select(leaf_digest(columns).alias("leaf"), F.col(partition).alias("part_value"), F.col(order).alias("by"), *own)
@@ -163,14 +166,12 @@ def manifest(docs: DataFrame, columns: Sequence[str], partition: str, order: str
     proofs = leaf_proofs(nodes)
     out = leaves.join(proofs, ["tree", "place"]).join(upper, "tree")
     return out.select(
-        *[F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)],
-        "leaf", "subroot", "root", "place", "siblings", "partition_place", "partition_siblings",
+        *[F.col(f"kept_{i}").alias(f"_{c}" if c.lower() in OWN_COLUMNS else c) for i, c in enumerate(keep)], *OWN_COLUMNS[:7]
     )
 
 
 def checked(rows: DataFrame, received: str) -> DataFrame:
     """Rows of a manifest with ``folded_root``, from the leaf digests in column ``received``, and ``verified``."""
     subroot = folded(F.col(received), F.col("place"), F.col("siblings"))
-    root = free_name(rows, "folded_root")
-    rows = rows.withColumn(root, folded(subroot, F.col("partition_place"), F.col("partition_siblings")))
-    return rows.withColumn("verified", F.col(root) == F.col("root"))
+    rows = rows.withColumn("folded_root", folded(subroot, F.col("partition_place"), F.col("partition_siblings")))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
