@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import retrieval
+from starmart.jobs.common import shared_folder
+from starmart.operators import quantised, retrieval
+from starmart.plans.warehouse import Warehouse
 from starmart.sources.tables import read_source
 
 
@@ -26,9 +28,10 @@ def context_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def context_top_k_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten near corpus items of each kind for every question, from an IVF index."""
+    """Ten near corpus items of each kind for every question, found by compressed vectors."""
     questions, candidates = _inputs(spark, tables_dir)
-    return retrieval.approx_top_k(questions, candidates, k=10)
+    candidates = Warehouse(spark, f"{shared_folder(spark)}/starmart").stored(candidates, "candidates")
+    return quantised.compressed_top_k(questions, candidates, k=10)
 
 
 # Expected-result SQL (DuckDB) over the source tables.

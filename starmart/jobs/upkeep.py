@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.jobs.common import scratch_warehouse
-from starmart.plans.rides import history, models, pipelines, reports, table_checks
+from starmart.plans.rides import history, models, pipelines, reports, restatement, table_checks
 from starmart.plans.rides.schema import FACT_COLUMNS, LENGTH_LIMITS, REQUIRED_COLUMNS
 from starmart.plans.rides.star import RideSources, Star
 from starmart.plans.warehouse import Change, Warehouse
@@ -82,6 +82,15 @@ def revenue_by_city_incremental(spark: SparkSession, tables_dir: str) -> DataFra
     return both.withColumn("agrees", F.col("total_revenue").eqNullSafe(F.col("full_revenue")))
 
 
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each arrival batch changed the revenue of every month, by new bookings and by corrections."""
+    bookings = RideSources.load(spark, tables_dir).bookings
+    wh = scratch_warehouse(spark, "restated")
+    for (batch,) in bookings.select("load_batch").distinct().orderBy("load_batch").collect():
+        restatement.load_batch(wh, bookings.where(F.col("load_batch") == batch), batch)
+    return restatement.monthly_restatements(wh)
+
+
 def late_booking_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all batches by their marks, then bring in what the marks dropped; the bookings that changed."""
     src = RideSources.load(spark, tables_dir)
@@ -165,3 +174,17 @@ latest AS (SELECT replace(booking_id, '"', '') AS id, max(event_timestamp) AS ne
 SELECT sha256(id) AS booking_key, CASE WHEN old IS NULL THEN 'added' ELSE 'replaced' END AS change,
   old AS old_event_timestamp, new AS new_event_timestamp FROM latest LEFT JOIN held USING (id)
 WHERE id IS NOT NULL AND (old IS NULL OR new > old)"""
+
+REVENUE_RESTATEMENT_SQL = f"""WITH delivered AS (SELECT *, replace(booking_id, '"', '') AS id, replace(customer_id, '"', '') AS customer,
+    CAST(date_trunc('month', "date") AS DATE) AS month FROM ride_bookings),
+batches AS (SELECT DISTINCT load_batch AS b FROM ride_bookings),
+standing AS (SELECT b, id, month, coalesce(booking_value, 0) AS v, min(load_batch) OVER (PARTITION BY b, id) AS first
+  FROM batches JOIN delivered ON load_batch <= b QUALIFY row_number() OVER (PARTITION BY b, id ORDER BY event_timestamp DESC NULLS LAST,
+    load_batch DESC, {", ".join(f'{c} DESC NULLS LAST' for c in ['"date"', "lpad(time, 8, '0')", "booking_status", "customer", "vehicle_type", "pickup_location",
+    "drop_location", "avg_vtat", "avg_ctat", "cancelled_rides_by_customer", "reason_for_cancelling_by_customer", "cancelled_rides_by_driver",
+    "driver_cancellation_reason", "incomplete_rides", "incomplete_rides_reason", "booking_value"])}) = 1),
+totals AS (SELECT b, month, sum(v) AS total, coalesce(sum(v) FILTER (first = b), 0) AS new FROM standing GROUP BY ALL),
+grid AS (SELECT DISTINCT b, month FROM batches JOIN delivered ON load_batch <= b)
+SELECT b AS load_batch, month, CAST(coalesce(new, 0) AS DECIMAL(15, 1)) AS new_value,
+  CAST(coalesce(total, 0) - coalesce(new, 0) - lag(coalesce(total, 0), 1, 0) OVER (PARTITION BY month ORDER BY b) AS DECIMAL(15, 1)) AS corrected_value,
+  CAST(coalesce(total, 0) AS DECIMAL(15, 1)) AS total_value FROM grid LEFT JOIN totals USING (b, month)"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import re
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from oracle_helpers import duck
 from starmart.jobs import checks, retrieval
 from starmart.operators import retrieval as ret
+from starmart.operators.quantised import compressed_top_k
 
 
 def _brute_force_report(con):
@@ -120,10 +123,11 @@ def test_exact_top_k_matches_brute_force_across_blocks(spark):
     assert got == truth
 
 
-def test_approx_top_k_recall_and_exact_distances(spark):
+@pytest.mark.parametrize("search", [ret.approx_top_k, partial(compressed_top_k, question_block=16, candidate_block=200)])
+def test_approx_top_k_recall_and_exact_distances(spark, search):
     q_df, c_df = _built_vectors(spark, clustered=True)
     truth = _truth(q_df, c_df, 10)
-    rows = ret.approx_top_k(q_df, c_df, k=10).collect()
+    rows = search(q_df, c_df, k=10).collect()
     got = {}
     for r in rows:
         got.setdefault((r.question_id, r.kind), []).append((r["rank"], r.entry_id, r.distance))
@@ -139,6 +143,17 @@ def test_approx_top_k_recall_and_exact_distances(spark):
             assert d == pytest.approx(((qv[qid] - vecs[e]) ** 2).sum(), rel=1e-6)
 
 
+def test_compressed_search_on_the_given_tables(spark, sf001):
+    exact = {(r.question_id, r.kind, r.entry_id): r.distance for r in retrieval.context_top_k(spark, sf001).collect()}
+    found = retrieval.context_top_k_approx(spark, sf001).collect()
+    assert len(found) == len(exact) == len({(r.question_id, r.kind, r["rank"]) for r in found})
+    near = [r for r in found if (r.question_id, r.kind, r.entry_id) in exact]
+    assert len(near) >= 0.9 * len(exact)
+    assert all(r.distance == pytest.approx(exact[r.question_id, r.kind, r.entry_id], rel=1e-6) for r in near)
+    nothing = spark.createDataFrame([], "entry_id bigint, kind string, embedding array<float>")
+    assert compressed_top_k(spark.createDataFrame([(1, [1.0])], "question_id bigint, embedding array<float>"), nothing).isEmpty()
+
+
 def test_context_top_k_job_matches_sql(spark, sf001):
     expected = duck(sf001).execute(retrieval.CONTEXT_TOP_K_SQL).fetchall()
     got = retrieval.context_top_k(spark, sf001).collect()

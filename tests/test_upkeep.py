@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from oracle_helpers import assert_same_rows, duck
+from oracle_helpers import assert_same_rows, data_dir, duck
 from starmart.functions import normalize_time
 from starmart.jobs import upkeep
 from starmart.jobs.common import scratch_warehouse
-from starmart.plans.rides import pipelines
+from starmart.plans.rides import pipelines, restatement
 from starmart.plans.rides.star import RideSources
 
 
@@ -20,11 +23,27 @@ def test_one_pass_jobs_match_sql(spark, request, name, tables):
     assert_same_rows(getattr(upkeep, name)(spark, folder).collect(), duck(folder).execute(getattr(upkeep, f"{name.upper()}_SQL")).fetchall())
 
 
-@pytest.mark.parametrize("name", ["revenue_by_city_incremental", "late_booking_backfill"])
+@pytest.mark.parametrize("name", ["revenue_by_city_incremental", "late_booking_backfill", "revenue_restatement"])
 def test_batch_jobs_match_sql(spark, sf0001, name):
     assert_same_rows(getattr(upkeep, name)(spark, sf0001).collect(), duck(sf0001).execute(getattr(upkeep, f"{name.upper()}_SQL")).fetchall())
 
 
+def test_restated_batches_survive_stops_and_repeats(spark):
+    # Made-up bookings: the second batch corrects one, moves it to another month and repeats another.
+    schema = RideSources.load(spark, data_dir("sf0.001")).bookings.schema
+    def rows(*bookings):
+        return spark.createDataFrame([{"booking_id": i, "date": at.date(), "event_timestamp": at, "booking_value": Decimal(v)} for i, at, v in bookings], schema)
+    may, june = datetime(2024, 5, 3, 8), datetime(2024, 6, 1, 9)
+    first, second = rows(("a", may, 10), ("b", may, 20)), rows(('"a"', june, 15), ("b", may, 20), ("c", may, 1))
+    wh = scratch_warehouse(spark, "restated_again")
+    restatement.load_batch(wh, first, 1)
+    restatement.apply_changes(wh, second, 2)  # stopped before the totals were written
+    for _ in range(2):
+        restatement.load_batch(wh, second, 2)
+    found = {(r.load_batch, r.month.month): tuple(map(float, r[2:])) for r in restatement.monthly_restatements(wh).collect()}
+    assert found == {(1, 5): (30, 0, 30), (2, 5): (1, -10, 21), (2, 6): (0, 15, 15)}
+
+
 def test_upserts_by_day_rewrite_only_touched_days(spark, sf0001):
     rows = upkeep.warehouse_partitioned_upsert(spark, sf0001).collect()
     assert_same_rows([r[:4] for r in rows], duck(sf0001).execute(upkeep.WAREHOUSE_PARTITIONED_UPSERT_SQL).fetchall())
