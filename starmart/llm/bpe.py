@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -58,9 +57,18 @@ _FOLLOW, _BEGINS = _transitions()
 
 @cache
 def _kinds() -> np.ndarray:
-    """Letter, number, white space or other, for each code point."""
-    of = {"L": _LETTER, "N": _NUMBER}
-    table = np.array([of.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(0x110000)], np.uint8)
+    """Letter, number, white space or other, for each code point.
+
+    Letters and numbers are those of the tiktoken library, whose Unicode tables
+    are newer than Python's: what it keeps of all characters with a pattern
+    for one kind.
+    """
+    table = np.full(0x110000, _OTHER, np.uint8)
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}")):
+        single_bytes = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        kept = bytes(single_bytes.encode_ordinary(every)).decode()
+        table[np.frombuffer(kept.encode("utf-32-le"), np.uint32)] = kind
     table[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _GAP
     return table
 
