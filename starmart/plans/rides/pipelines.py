@@ -385,7 +385,6 @@ def backfill_late_bookings(wh: Warehouse, delivered: DataFrame) -> DataFrame:
     wh.overwrite(late, "silver", "late_bookings")
     late = wh.read("silver", "late_bookings")
     rows = late.drop("held", "held_timestamp")
-    wh.upsert(rows, "silver", "ride_bookings", ["booking_id"], partition_by=PARTITION)
     wh.upsert(fact_model(rows, silver_lookups(wh)), "gold", "fact_ride_booking", ["booking_key"], partition_by=PARTITION)
     late_bronze = rows.select("date", "time", "booking_status")
     for name, seen, key, dim in (
@@ -395,6 +394,8 @@ def backfill_late_bookings(wh: Warehouse, delivered: DataFrame) -> DataFrame:
     ):
         wh.append_new_keys(seen, "silver", name, [key])
         wh.append_new_keys(dim(seen), "gold", f"dim_{name}", [key])
+    # Silver comes last: until then it tells a rerun after a stop what is missing everywhere else.
+    wh.upsert(rows, "silver", "ride_bookings", ["booking_id"], partition_by=PARTITION)
     return late.select(
         "booking_key",
         F.when(F.col("held"), "replaced").otherwise("added").alias("change"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -102,3 +103,24 @@ def test_warehouse_checks_count_defects(spark, sf0001):
     assert found["bronze.ride_bookings", "pickup_location", "relationships"] == con.execute(orphans).fetchone()[0]
     for check in (("gold.fact_ride_booking", "date_key", "relationships"), ("gold.dim_time", "time", "time_format"), ("gold.dim_date", "full_date", "date_format"), ("silver.ride_bookings", "booking_id", "unique")):
         assert found[check] == 0
+
+
+def test_repair_goes_on_after_a_stop(spark, sf0001, monkeypatch):
+    src = RideSources.load(spark, sf0001)
+    wh = scratch_warehouse(spark, "stopped_repair")
+    pipelines.full_build(wh, replace(src, bookings=src.bookings.where("load_batch < 20")))
+    upsert = wh.upsert
+
+    def stop(delta, layer, *args, **kwargs):
+        if layer == "silver":
+            raise InterruptedError
+        return upsert(delta, layer, *args, **kwargs)
+
+    monkeypatch.setattr(wh, "upsert", stop)
+    with pytest.raises(InterruptedError):
+        pipelines.backfill_late_bookings(wh, src.bookings)
+    monkeypatch.undo()
+    assert not pipelines.backfill_late_bookings(wh, src.bookings).isEmpty()
+    bookings = wh.read("silver", "ride_bookings")
+    assert bookings.count() == wh.row_count("gold", "fact_ride_booking") == duck(sf0001).execute("SELECT count(DISTINCT replace(booking_id, '\"', '')) FROM ride_bookings").fetchone()[0]
+    assert pipelines.backfill_late_bookings(wh, src.bookings).isEmpty()
