@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.oracle_sql import FACTS_CTE, normalized_time
-from starmart.plans.rides import reports
+from starmart.plans.rides import cohorts, models, reports
+from starmart.plans.rides.schema import BRONZE_BOOKING_COLUMNS
 from starmart.plans.rides.star import RideSources, full_build
 
 
@@ -70,6 +71,12 @@ HAVING count(f.driver_rating) > 0 AND CAST(sum(f.driver_rating) AS DOUBLE) / cou
 """
 
 
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first month book again in later months, and what they spend."""
+    bronze = _star(spark, tables_dir).bronze
+    return cohorts.retention_cohorts(models.current_bookings(bronze, "load_batch", BRONZE_BOOKING_COLUMNS))
+
+
 def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A parameterised SQL question over the star: quarters rated above 4.0."""
     s = _star(spark, tables_dir)
@@ -130,3 +137,13 @@ __all__ = [
     "top_vehicle_types",
     "value_by_payment_method",
 ]
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""WITH {FACTS_CTE},
+booked AS (SELECT customer_id, date_trunc('month', "date") AS month, booking_value FROM facts
+           WHERE customer_id IS NOT NULL AND "date" IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM booked GROUP BY ALL),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY ALL)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INT) AS months_since, cohort_size,
+  count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / cohort_size AS share,
+  CAST(coalesce(sum(booking_value), 0) AS DECIMAL(15,1)) AS total_value
+FROM booked JOIN firsts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size"""

@@ -35,6 +35,7 @@ CASES = [
     (reports, "value_by_payment_method"),
     (reports, "distance_by_time_of_day"),
     (reports, "adhoc_sql"),
+    (reports, "customer_retention_cohorts"),
     (scalars, "trim_line_ending"),
     (scalars, "strip_quotes"),
     (scalars, "normalize_time"),
