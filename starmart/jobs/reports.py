@@ -138,7 +138,9 @@ __all__ = [
     "value_by_payment_method",
 ]
 
-CUSTOMER_RETENTION_COHORTS_SQL = f"""WITH {FACTS_CTE},
+# Rows still tied for a booking's latest version: the greatest values count, column by column.
+_TIES = "".join(f', "{c}" DESC NULLS LAST' for c in BRONZE_BOOKING_COLUMNS)
+CUSTOMER_RETENTION_COHORTS_SQL = f"""WITH {FACTS_CTE.replace("load_batch DESC NULLS LAST", "load_batch DESC NULLS LAST" + _TIES)},
 booked AS (SELECT customer_id, date_trunc('month', "date") AS month, booking_value FROM facts
            WHERE customer_id IS NOT NULL AND "date" IS NOT NULL),
 firsts AS (SELECT customer_id, min(month) AS cohort FROM booked GROUP BY ALL),
