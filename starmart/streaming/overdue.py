@@ -1,8 +1,9 @@
 """Bookings in a stream that wait too long for their next status.
 
-Every booking has its own state: the times at which it began to wait.  A timer
-in event time wakes it when the wait is over, also if the booking never occurs
-again.  State, timers and the stream's progress live in the checkpoint, and
+Keyed state holds the bookings that wait and since when.  Each key stands for a
+share of all bookings, so that one call follows thousands of them at once.  A
+timer in event time wakes it when its first wait is over, also if none of its
+bookings occurs again.  State, timers and the stream's progress live in the checkpoint, and
 the reports go to a table that takes each micro-batch once, so that a restart
 neither loses nor repeats a report.
 """
@@ -23,31 +24,38 @@ from starmart.functions import clean_id
 REPORT_SCHEMA = "booking_id string, waiting_since timestamp_ntz, overdue_at timestamp_ntz"
 
 
+#: Bookings are dealt by id over so many states.  Checkpoints depend on this number.
+SHARES = 256
+
+
 def _follow(limit_ms: int):
-    """The function that Spark calls for each booking with new rows or an expired timer."""
+    """The function that Spark calls for each share of the bookings with new rows or an expired timer."""
 
-    def follow(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def follow(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         passed = state.getCurrentWatermarkMs()
-        waiting = np.array(state.get[0] if state.exists else [], np.int64)
+        ids, since = state.get if state.exists else ([], [])
+        waiting = pd.DataFrame({"booking_id": pd.Series(ids, dtype=object), "at_ms": np.array(since, np.int64), "waits": True})
         if not state.hasTimedOut:
-            rows = pd.concat(frames)
+            rows = pd.concat(frames)[list(waiting.columns)]
             # As in every incremental load, rows not newer than all earlier arrivals don't count.
             rows = rows[rows["at_ms"] > passed]
-            times = np.unique(rows["at_ms"].to_numpy(np.int64))
-            waiting = np.union1d(waiting, rows.loc[rows["waits"], "at_ms"].to_numpy(np.int64))
-            following = np.searchsorted(times, waiting, side="right")
-            next_time = np.append(times, np.iinfo(np.int64).max)[following]
-            waiting = waiting[next_time - waiting > limit_ms]
-            passed = max(passed, int(times[-1])) if len(times) else passed
-        over = waiting + limit_ms <= passed
+            passed = max(passed, int(rows["at_ms"].max())) if len(rows) else passed
+            # Of equal times one that waits comes first and stands for all.
+            times = pd.concat([waiting, rows]).sort_values(["booking_id", "at_ms", "waits"], ascending=[True, True, False])
+            times = times.drop_duplicates(["booking_id", "at_ms"])
+            booking, at = times["booking_id"].to_numpy(), times["at_ms"].to_numpy()
+            followed = np.zeros(len(times), bool)
+            followed[:-1] = (booking[1:] == booking[:-1]) & (np.diff(at) <= limit_ms)
+            waiting = times[times["waits"].to_numpy(bool) & ~followed]
+        over = waiting["at_ms"] + limit_ms <= passed
         late, waiting = waiting[over], waiting[~over]
         if len(waiting):
-            state.update((waiting.tolist(),))
-            state.setTimeoutTimestamp(int(waiting[0]) + limit_ms - 1)
+            state.update((waiting["booking_id"].tolist(), waiting["at_ms"].tolist()))
+            state.setTimeoutTimestamp(int(waiting["at_ms"].min()) + limit_ms - 1)
         elif state.exists:
             state.remove()
         if len(late):
-            yield pd.DataFrame({"booking_id": key[0], "waiting_ms": late})
+            yield pd.DataFrame({"booking_id": late["booking_id"], "waiting_ms": late["at_ms"]})
 
     return follow
 
@@ -68,8 +76,9 @@ def overdue_bookings(arrivals: DataFrame, status: str = "Incomplete", hours: int
         F.coalesce(F.col("booking_status") == status, F.lit(False)).alias("waits"),
     )
     rows = rows.withColumn("at_ms", F.unix_millis("at")).withWatermark("at", "0 seconds")
-    found = rows.groupBy("booking_id").applyInPandasWithState(
-        _follow(hours * 3_600_000), "booking_id string, waiting_ms long", "waiting array<long>", "append", GroupStateTimeout.EventTimeTimeout
+    rows = rows.withColumn("share", F.pmod(F.xxhash64("booking_id"), F.lit(SHARES)))
+    found = rows.groupBy("share").applyInPandasWithState(
+        _follow(hours * 3_600_000), "booking_id string, waiting_ms long", "ids array<string>, since array<long>", "append", GroupStateTimeout.EventTimeTimeout
     )
 
     def moment(ms):
