@@ -74,10 +74,15 @@ def current_bookings(bronze: DataFrame, batch_col: str | None = None, ties: Sequ
 
 def silver_ride_bookings(bronze: DataFrame, batch_col: str | None = None, ties: Sequence[str] = ()) -> DataFrame:
     """Silver bookings: current versions, silver column names and ``booking_key``."""
-    current = current_bookings(bronze, batch_col, ties)
+    return keyed_bookings(current_bookings(bronze, batch_col, ties))
+
+
+def keyed_bookings(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Current bookings under their silver names, with ``booking_key`` and the columns in ``carry``."""
     return current.select(
         *[F.col(c).alias(SILVER_RENAMES.get(c, c)) for c in BRONZE_BOOKING_COLUMNS],
         surrogate_key("booking_id").alias("booking_key"),
+        *carry,
     )
 
 

@@ -210,10 +210,17 @@ def publish_silver_lookups(wh: Warehouse) -> None:
         wh.create_view("silver", name, models.silver_lookup_sql(wh.qualified("bronze", name), cols, natural_key, key_col))
 
 
-def silver_rows(bronze: DataFrame, partition: str = PARTITION, ties: Sequence[str] = BRONZE_BOOKING_COLUMNS) -> DataFrame:
-    """Current bookings with their partition; among tied versions the greatest values of ``ties`` win."""
+def silver_rows(
+    bronze: DataFrame, partition: str = PARTITION, ties: Sequence[str] = BRONZE_BOOKING_COLUMNS, together: bool = False
+) -> DataFrame:
+    """Current bookings with their partition; among tied versions the greatest values of ``ties`` win.
+
+    With ``together``, rows are brought together by partition, before they get
+    their long keys.
+    """
     batch = ARRIVAL if ARRIVAL in bronze.columns else None
-    return with_partition(models.silver_ride_bookings(bronze, batch, ties), partition)
+    current = with_partition(models.current_bookings(bronze, batch, ties), partition)
+    return models.keyed_bookings(by_partition(current, partition) if together else current, (partition,))
 
 
 def mark_of(wh: Warehouse, layer: str, table: str, partition: str) -> str | None:
@@ -236,8 +243,9 @@ def refresh_silver_bookings(
     bronze = wh.read("bronze", "ride_bookings")
     mark = None if full_refresh else mark_of(wh, "silver", "ride_bookings", partition)
     if mark is None:
-        return wh.rebuild(by_partition(silver_rows(bronze, partition, ties), partition), "silver", "ride_bookings", partition)
-    delta = silver_rows(newer_than_mark(bronze, mark), partition, ties)
+        return wh.rebuild(silver_rows(bronze, partition, ties, together=True), "silver", "ride_bookings", partition)
+    # What is newer than the mark lies in few months, but in many days.
+    delta = silver_rows(newer_than_mark(bronze, mark), partition, ties, together=partition != PARTITION)
     return wh.upsert(delta, "silver", "ride_bookings", ["booking_id"], partition_by=partition)
 
 
@@ -322,7 +330,8 @@ def refresh_fact(
     silver, lookups = wh.read("silver", "ride_bookings"), silver_lookups(wh)
     mark = None if full_refresh else mark_of(wh, "gold", "fact_ride_booking", partition)
     if mark is None:
-        return wh.rebuild(by_partition(model(silver, lookups, partition), partition), "gold", "fact_ride_booking", partition)
+        # Silver's files are laid out by partition already.
+        return wh.rebuild(model(silver, lookups, partition), "gold", "fact_ride_booking", partition)
     first = F.trunc(F.to_date(ntz(mark)), "month") if partition == PARTITION else F.to_date(ntz(mark))
     delta = model(above_mark(silver, "event_timestamp", mark).where(F.col(partition) >= first), lookups, partition)
     wh.sync_schema("gold", "fact_ride_booking", delta.schema)
