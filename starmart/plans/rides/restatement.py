@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import possible_matches
 from starmart.plans.rides import models
 from starmart.plans.rides.schema import BRONZE_BOOKING_COLUMNS
 from starmart.plans.warehouse import Warehouse
@@ -46,6 +47,8 @@ def apply_changes(wh: Warehouse, rows: DataFrame, batch: int) -> DataFrame:
         if held is None:
             joined = arrived.select("*", *[F.lit(None).cast(arrived.schema[c].dataType).alias(f"old_{c}") for c in ("version", "month", "booking_value")])
         else:
+            # Only what the batch may replace is shuffled, not all that stands.
+            held = possible_matches(held, models.bronze_bookings(rows), ["booking_id"])
             held = held.select("booking_id", *[F.col(c).alias(f"old_{c}") for c in ("version", "month", "booking_value")])
             joined = arrived.join(held, "booking_id", "left").where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))
         wh.overwrite(joined, "gold", name)
