@@ -30,3 +30,22 @@ def test_upsert_takes_over_staged_files_and_leaves_other_partitions(spark, monke
     # The files that the table reads are those first written, not copies of them.
     assert all("/gold.partitions/" in f for f in wh.read("gold", "t").where("p = 'y'").inputFiles())
     assert not any(name.startswith("_staging_") for name, _ in wh.tables("gold"))
+
+
+def test_large_upsert_joins_only_keys_that_may_match(spark, monkeypatch):
+    joined = []
+
+    def counted(df, other, keys):
+        found = possible_matches(df, other, keys)
+        joined.append(found.count())
+        return found
+
+    monkeypatch.setattr("starmart.plans.warehouse._MANY", 1)
+    monkeypatch.setattr("starmart.plans.warehouse.possible_matches", counted)
+    wh = scratch_warehouse(spark, "few_matches")
+    rows = spark.range(20_000).select(F.col("id").alias("k"), F.lit("a").alias("p"))
+    wh.upsert(rows.where("k < 10000"), "gold", "t", ["k"], "p")
+    change = wh.upsert(rows.where("k >= 9990").withColumn("p", F.lit("b")), "gold", "t", ["k"], "p")
+    assert change.added == 10_000 and wh.read("gold", "t").where("p = 'b'").count() == 10_010
+    # The stored keys and the arriving ones that go into the join: ten match on each side.
+    assert len(joined) == 2 and all(10 <= n < 100 for n in joined)
