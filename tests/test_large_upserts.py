@@ -49,3 +49,10 @@ def test_large_upsert_joins_only_keys_that_may_match(spark, monkeypatch):
     assert change.added == 10_000 and wh.read("gold", "t").where("p = 'b'").count() == 10_010
     # The stored keys and the arriving ones that go into the join: ten match on each side.
     assert len(joined) == 2 and all(10 <= n < 100 for n in joined)
+
+
+def test_writes_by_partition_do_not_sort(spark):
+    wh = scratch_warehouse(spark, "unsorted")
+    wh.overwrite(spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 3).alias("p")), "gold", "t", ["p"])
+    plan = spark.sql(f"EXPLAIN INSERT INTO {wh.qualified('gold', 't')} SELECT id, id % 3 FROM range(9)").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
