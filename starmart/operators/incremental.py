@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.joins import possible_matches
+
 # Mark used when the target is missing or holds no timestamp yet.
 FLOOR_MARK = "1900-01-01 00:00:00"
 
@@ -83,6 +85,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     )
 
 
+def latest_per_rarely_repeated_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The same as :func:`latest_per_key`, for a large ``df`` in which most keys have one row.
+
+    Keys are counted first, so that whole rows are shuffled and sorted only
+    where a key may have several.  ``df`` is read three times.
+    """
+    repeated = df.groupBy(*keys).count().where("count > 1")
+    several = possible_matches(df, repeated, keys)
+    return latest_per_key(several, keys, order).unionByName(possible_matches(df, repeated, keys, matching=False))
+
+
 def merge_upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace target rows whose key is in ``delta`` and insert the rest.
 

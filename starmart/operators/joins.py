@@ -71,9 +71,11 @@ def star_inner_join(
 MAP_WORDS = 1 << 20
 
 
-def possible_matches(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possible_matches(df: DataFrame, other: DataFrame, keys: Sequence[str], matching: bool = True) -> DataFrame:
     """The rows of ``df`` whose keys may occur in ``other``: all that do, and few of the rest.
 
+    Without ``matching``, exactly the other rows of ``df``: none of their keys occurs.
+
     The keys of ``other`` set bits in a map of fixed size that every task gets
     (a Bloom filter), so that a join afterwards shuffles little of a large
     ``df``.  Where ``other`` fills the map, more rows pass.
@@ -83,4 +85,4 @@ def possible_matches(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     bits = " | ".join(f"shiftleft(1L, cast(shiftright(_hash, {n}) & 63 AS int))" for n in (24, 32, 40, 48))
     words = other.select(hashed).groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits})").alias("_set"))
     found = F.expr(f"{word} = _word AND (_set & ({bits})) = ({bits})")
-    return df.select("*", hashed).join(F.broadcast(words), found, "left_semi").drop("_hash")
+    return df.select("*", hashed).join(F.broadcast(words), found, "left_semi" if matching else "left_anti").drop("_hash")

@@ -21,7 +21,7 @@ from starmart.functions import (
     time_of_day,
     time_parts,
 )
-from starmart.operators.incremental import latest_per_key
+from starmart.operators.incremental import latest_per_key, latest_per_rarely_repeated_key
 from starmart.operators.joins import lookup_left_join
 from starmart.plans.rides.schema import (
     BRONZE_BOOKING_COLUMNS,
@@ -67,9 +67,16 @@ def version_order(batch_col: str | None = None, ties: Sequence[str] = ()) -> lis
     return order + [F.col(c).desc_nulls_last() for c in ties]
 
 
-def current_bookings(bronze: DataFrame, batch_col: str | None = None, ties: Sequence[str] = ()) -> DataFrame:
-    """One row per clean booking id: its current version (bronze columns)."""
-    return latest_per_key(bronze, ["booking_id"], version_order(batch_col, ties)).select(*BRONZE_BOOKING_COLUMNS)
+def current_bookings(
+    bronze: DataFrame, batch_col: str | None = None, ties: Sequence[str] = (), stored: bool = False
+) -> DataFrame:
+    """One row per clean booking id: its current version (bronze columns).
+
+    Bookings that are ``stored``, and so cheap to read again, are shuffled only
+    where they may have several versions.
+    """
+    latest = latest_per_rarely_repeated_key if stored else latest_per_key
+    return latest(bronze, ["booking_id"], version_order(batch_col, ties)).select(*BRONZE_BOOKING_COLUMNS)
 
 
 def silver_ride_bookings(bronze: DataFrame, batch_col: str | None = None, ties: Sequence[str] = ()) -> DataFrame:

@@ -215,11 +215,11 @@ def silver_rows(
 ) -> DataFrame:
     """Current bookings with their partition; among tied versions the greatest values of ``ties`` win.
 
-    With ``together``, rows are brought together by partition, before they get
-    their long keys.
+    With ``together``, rows of a stored ``bronze`` are brought together by
+    partition, before they get their long keys.
     """
     batch = ARRIVAL if ARRIVAL in bronze.columns else None
-    current = with_partition(models.current_bookings(bronze, batch, ties), partition)
+    current = with_partition(models.current_bookings(bronze, batch, ties, stored=together), partition)
     return models.keyed_bookings(by_partition(current, partition) if together else current, (partition,))
 
 

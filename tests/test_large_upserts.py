@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starmart.jobs.common import scratch_warehouse
+from starmart.operators.incremental import latest_per_key, latest_per_rarely_repeated_key
 from starmart.operators.joins import possible_matches
 
 
@@ -56,3 +57,18 @@ def test_writes_by_partition_do_not_sort(spark):
     wh.overwrite(spark.range(1000).select(F.col("id").alias("k"), (F.col("id") % 3).alias("p")), "gold", "t", ["p"])
     plan = spark.sql(f"EXPLAIN INSERT INTO {wh.qualified('gold', 't')} SELECT id, id % 3 FROM range(9)").first()[0]
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_only_repeated_keys_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    def counted(df, keys, order):
+        ranked.append(df.count())
+        return latest_per_key(df, keys, order)
+
+    monkeypatch.setattr("starmart.operators.incremental.latest_per_key", counted)
+    rows = spark.range(10_000).select(F.when(F.col("id") > 1, F.col("id") % 9_990).alias("k"), F.col("id").alias("v"))
+    order = [F.col("v").desc()]
+    found = latest_per_rarely_repeated_key(rows, ["k"], order)
+    assert sorted(found.collect(), key=str) == sorted(latest_per_key(rows, ["k"], order).collect(), key=str)
+    assert 10 <= ranked[0] < 200
