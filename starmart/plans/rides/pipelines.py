@@ -21,7 +21,7 @@ so Parquet row-group statistics let the mark filter skip old data.  Because
 ``event_timestamp`` is the booking's date at its time of day, the filter also
 carries ``date >= date(mark)``; a bronze laid out by
 :func:`time_partitioned_write` (partitioned by date) prunes whole partitions
-with it.
+with it.  A bronze that is loaded incrementally is partitioned by month.
 """
 
 from __future__ import annotations
@@ -107,7 +107,9 @@ def time_partitioned_write(wh: Warehouse, df: DataFrame, layer: str, table: str,
 
 def newer_than_mark(df: DataFrame, mark: str) -> DataFrame:
     """Bookings strictly above the mark, with the partition-pruning date bound."""
-    return above_mark(df, "event_timestamp", mark).where(F.col("date") >= F.to_date(ntz(mark)))
+    day = F.to_date(ntz(mark))
+    newer = above_mark(df, "event_timestamp", mark).where(F.col("date") >= day)
+    return newer.where(F.col(PARTITION) >= F.trunc(day, "month")) if PARTITION in df.columns else newer
 
 
 # -------------------------------------------------------------------- bronze
@@ -134,8 +136,10 @@ def bronze_incremental_load(wh: Warehouse, extract: DataFrame, lookups: dict[str
     target = wh.read_if_exists("bronze", "ride_bookings")
     mark = high_watermark(target, "event_timestamp")
     delta = bronze_rows(above_mark(extract, "event_timestamp", mark))
+    # By month, so that Spark deals out only the new files to the tasks that refresh silver.
+    delta = with_partition(delta)
     if target is None:
-        appended = wh.overwrite(delta, "bronze", "ride_bookings")
+        appended = wh.overwrite(delta, "bronze", "ride_bookings", [PARTITION])
     elif delta.isEmpty():
         appended = 0
     else:
@@ -215,11 +219,12 @@ def silver_rows(
 ) -> DataFrame:
     """Current bookings with their partition; among tied versions the greatest values of ``ties`` win.
 
-    With ``together``, rows of a stored ``bronze`` are brought together by
-    partition, before they get their long keys.
+    ``bronze`` is a stored table, or a part of one: it is read several times, so
+    that only bookings with several versions are shuffled.  With ``together``,
+    rows are brought together by partition, before they get their long keys.
     """
     batch = ARRIVAL if ARRIVAL in bronze.columns else None
-    current = with_partition(models.current_bookings(bronze, batch, ties, stored=together), partition)
+    current = with_partition(models.current_bookings(bronze, batch, ties, stored=True), partition)
     return models.keyed_bookings(by_partition(current, partition) if together else current, (partition,))
 
 

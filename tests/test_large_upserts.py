@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from starmart.jobs.common import scratch_warehouse
 from starmart.operators.incremental import latest_per_key, latest_per_rarely_repeated_key
 from starmart.operators.joins import possible_matches
+from starmart.plans.rides import pipelines
+from starmart.plans.rides.schema import BOOKING_SOURCE_SCHEMA, LOOKUP_SCHEMAS
 
 
 def test_possible_matches_keep_all_matches_and_little_else(spark):
@@ -72,3 +74,50 @@ def test_only_repeated_keys_are_ranked(spark, monkeypatch):
     found = latest_per_rarely_repeated_key(rows, ["k"], order)
     assert sorted(found.collect(), key=str) == sorted(latest_per_key(rows, ["k"], order).collect(), key=str)
     assert 10 <= ranked[0] < 200
+
+
+def _bookings(spark, first: int, last: int, day: str, batch: int):
+    """One booking for each number, a second apart on a day."""
+    moment = f"timestamp_ntz'{day} 00:00:00' + make_dt_interval(0, 0, 0, id % 80000)"
+    given = {
+        "date": f"date'{day}'",
+        "time": f"date_format({moment}, 'H:m:s')",
+        "booking_id": "concat('\"B', id, '\"')",
+        "booking_status": "'Completed'",
+        "event_timestamp": moment,
+        "load_batch": str(batch),
+    }
+    columns = [f"cast({given.get(f.name, 'null')} AS {f.dataType.simpleString()}) AS {f.name}" for f in BOOKING_SOURCE_SCHEMA]
+    return spark.range(first, last).selectExpr(*columns)
+
+
+def test_incremental_loads_and_repairs_rank_few_bookings(spark, monkeypatch):
+    ranked = []
+
+    def counted(df, keys, order):
+        ranked.append(df.count())
+        return latest_per_key(df, keys, order)
+
+    monkeypatch.setattr("starmart.operators.incremental.latest_per_key", counted)
+    monkeypatch.setattr("starmart.plans.rides.models.latest_per_key", counted)
+    wh = scratch_warehouse(spark, "ranked")
+    lookups = {name: spark.createDataFrame([], schema) for name, schema in LOOKUP_SCHEMAS.items()}
+    january, february = _bookings(spark, 0, 3000, "2024-01-31", 1), _bookings(spark, 2990, 6000, "2024-02-01", 2)
+    late = _bookings(spark, 6000, 6005, "2024-01-02", 2)
+    pipelines.apply_batch(wh, january, lookups)
+    pipelines.apply_batch(wh, february.unionByName(late), lookups)
+    assert wh.row_count("silver", "ride_bookings") == wh.row_count("gold", "fact_ride_booking") == 6000
+    changes = pipelines.backfill_late_bookings(wh, january.unionByName(february).unionByName(late))
+    assert [r["change"] for r in changes.collect()] == ["added"] * 5
+    assert len(ranked) == 3 and max(ranked) < 100
+
+
+def test_a_mark_leaves_older_months_of_bronze_unread(spark):
+    wh = scratch_warehouse(spark, "months")
+    for batch, day in enumerate(("2024-01-31", "2024-02-01"), 1):
+        pipelines.bronze_incremental_load(wh, _bookings(spark, 0, 100, day, batch), {})
+    bronze = wh.read("bronze", "ride_bookings")
+    newer = pipelines.newer_than_mark(bronze, "2024-02-01 00:00:49")
+    assert newer.count() == 50
+    assert newer.inputFiles() and all("booking_month=2024-02-01" in f for f in newer.inputFiles())
+    assert len(newer.inputFiles()) < len(bronze.inputFiles())
