@@ -42,6 +42,7 @@ from starmart.operators.incremental import (
     not_in_anti_join,
     ntz,
 )
+from starmart.operators.joins import possible_matches
 from starmart.operators.quality import constraint_violations
 from starmart.plans.rides import models
 from starmart.plans.rides.schema import BRONZE_BOOKING_COLUMNS, LENGTH_LIMITS, LOOKUP_SCHEMAS, LOOKUPS, REQUIRED_COLUMNS
@@ -387,16 +388,20 @@ def backfill_late_bookings(wh: Warehouse, delivered: DataFrame) -> DataFrame:
     later version.  Only these are written, together with dates, times and
     statuses not seen before; a second run finds nothing.
     """
-    bronze = bronze_rows(delivered.where(F.col("booking_id").isNotNull()))
-    latest = silver_rows(bronze)
+    keep = (ARRIVAL,) if ARRIVAL in delivered.columns else ()
+    bronze = models.bronze_bookings(delivered.where(F.col("booking_id").isNotNull()), keep)
     held = wh.read("silver", "ride_bookings").select("booking_id", F.col("event_timestamp").alias("held_timestamp"), F.lit(True).alias("held"))
-    late = latest.join(held, "booking_id", "left").where(
+    # Ids and timestamps tell which bookings change; only these are looked up whole.
+    newest = bronze.groupBy("booking_id").agg(F.max("event_timestamp").alias("newest"))
+    changed = newest.join(held, "booking_id", "left").where(
         F.col("held").isNull()
-        | (F.col("event_timestamp") > F.col("held_timestamp"))
-        | (F.col("event_timestamp").isNotNull() & F.col("held_timestamp").isNull())
+        | (F.col("newest") > F.col("held_timestamp"))
+        | (F.col("newest").isNotNull() & F.col("held_timestamp").isNull())
     )
+    changed = wh.stored(changed.drop("newest"), "changed-bookings")
+    latest = silver_rows(wh.stored(possible_matches(bronze, changed, ["booking_id"]), "changed-versions"))
     # Stored before silver changes, since it is defined by what silver lacks.
-    wh.overwrite(late, "silver", "late_bookings")
+    wh.overwrite(latest.join(changed, "booking_id"), "silver", "late_bookings")
     late = wh.read("silver", "late_bookings")
     rows = late.drop("held", "held_timestamp")
     wh.upsert(fact_model(rows, silver_lookups(wh)), "gold", "fact_ride_booking", ["booking_key"], partition_by=PARTITION)

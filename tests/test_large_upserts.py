@@ -107,8 +107,17 @@ def test_incremental_loads_and_repairs_rank_few_bookings(spark, monkeypatch):
     pipelines.apply_batch(wh, january, lookups)
     pipelines.apply_batch(wh, february.unionByName(late), lookups)
     assert wh.row_count("silver", "ride_bookings") == wh.row_count("gold", "fact_ride_booking") == 6000
+    whole = []
+
+    def looked_up(bronze):
+        whole.append(bronze.count())
+        return silver_rows(bronze)
+
+    silver_rows = pipelines.silver_rows
+    monkeypatch.setattr(pipelines, "silver_rows", looked_up)
     changes = pipelines.backfill_late_bookings(wh, january.unionByName(february).unionByName(late))
     assert [r["change"] for r in changes.collect()] == ["added"] * 5
+    assert len(whole) == 1 and 5 <= whole[0] < 20
     assert len(ranked) == 3 and max(ranked) < 100
 
 
