@@ -158,3 +158,19 @@ def test_registered_jobs_read_whole_tables(spark, tmp_path, texts):
     assert queries.document_links(spark, str(tmp_path)).count() == len(texts)
     expected = best_phrases([(t, "en") for t in texts], collocations.MIN_COUNT, collocations.BEST)
     assert {tuple(r) for r in queries.language_phrases(spark, str(tmp_path)).collect()} == expected
+
+
+def test_only_texts_of_possible_links_are_taken_apart_again(spark, monkeypatch):
+    taken, plain = spark.sparkContext.accumulator(0), prefix_join.shingle_sets
+
+    def counted(column):
+        taken.add(len(column))
+        return plain(column)
+
+    monkeypatch.setattr(prefix_join, "shingle_sets", counted)
+    base = prose(3, 100)
+    rows = [" ".join(w) for w in [base, changed(base, 1, 1), *(prose(i, 30) for i in range(100, 400))]]
+    found = {r.doc_id: r.component_id for r in prefix_join.linked_texts(frame(spark, rows)).collect()}
+    assert found == {i: max(0, i - (i == 1)) for i in range(len(rows))}
+    # Twice for all texts, then only for the two that link.
+    assert 2 * len(rows) < taken.value < 2 * len(rows) + 20
