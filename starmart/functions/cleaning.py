@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # and the MySQL-style escape \N (matched exactly and case-sensitively).
 NULL_SPELLINGS = ("", "NULL", "\\N")
 
-# One or two digits for each of hours, minutes and seconds.
-_LOOSE_TIME = r"\A([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+# 0:0:0 to 23:59:59 with one or two digits for each of hours, minutes and seconds.
+_LOOSE_TIME = r"\A([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 # The clock part at the end of a timestamp or interval written as text.
 _CLOCK = r"([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?(?:'.*)?\z"
 # Zero-padded 00:00:00 to 23:59:59 and nothing else.
@@ -60,11 +60,9 @@ def normalize_time(c: Column | str) -> Column:
     """
     stored = _col(c)
     c = stored.cast("string")
-    h = F.regexp_extract(c, _LOOSE_TIME, 1).cast("int")
-    m = F.regexp_extract(c, _LOOSE_TIME, 2).cast("int")
-    s = F.regexp_extract(c, _LOOSE_TIME, 3).cast("int")
-    valid = c.rlike(_LOOSE_TIME) & (h <= 23) & (m <= 59) & (s <= 59)
-    from_text = F.when(valid, F.format_string("%02d:%02d:%02d", h, m, s))
+    padded = F.concat_ws(":", *[F.lpad(F.split_part(c, F.lit(":"), F.lit(n)), 2, "0") for n in (1, 2, 3)])
+    # Every row of a load passes here: one match, and most texts have all their digits.
+    from_text = F.when(c.rlike(_LOOSE_TIME), F.when(F.length(c) == len("HH:mm:ss"), c).otherwise(padded))
     # The type is known when the query is planned, so only one branch remains.
     return F.when(F.typeof(stored).startswith("string"), from_text).otherwise(F.nullif(F.regexp_extract(c, _CLOCK, 1), F.lit("")))
 
